@@ -195,28 +195,47 @@ WHERE NOT (valid_order_id AND valid_last_updated AND valid_order_timestamp AND v
 )
 
 
-def _dim(table: str, keys: str, rest: str) -> str:
+def dim_cte(name: str, table: str, keys: str, rest: str) -> str:
+    """CTE `name`: the type 2 history of `table` (one row per key and distinct last_updated)."""
     cols = ", ".join([*keys.split(", "), *rest.split(", "), "last_updated_utc AS last_updated"])
     order = ", ".join(f"{c} DESC NULLS LAST" for c in rest.split(", "))
     return f"""
-WITH src AS (
+{name}_src AS (
   SELECT * EXCLUDE (last_updated), timezone('UTC', last_updated) AS last_updated_utc FROM {table}
   WHERE last_updated IS NOT NULL
 ),
-one AS (
+{name}_one AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY {keys}, last_updated_utc ORDER BY {order}) AS rn FROM src
+    SELECT *, row_number() OVER (PARTITION BY {keys}, last_updated_utc ORDER BY {order}) AS rn FROM {name}_src
   ) WHERE rn = 1
+),
+{name} AS (
+  SELECT {cols},
+         last_updated_utc AS __START_AT,
+         lead(last_updated_utc) OVER (PARTITION BY {keys} ORDER BY last_updated_utc) AS __END_AT
+  FROM {name}_one
 )
-SELECT {cols},
-       last_updated_utc AS __START_AT,
-       lead(last_updated_utc) OVER (PARTITION BY {keys} ORDER BY last_updated_utc) AS __END_AT
-FROM one
 """
 
 
-DIM_RESTAURANTS = _dim("restaurants", "restaurant_id", "name, city, country, address, opening_date, phone")
-DIM_CUSTOMERS = _dim("customers", "customer_id", "name, email, phone, city, join_date")
-DIM_MENU_ITEMS = _dim(
-    "menu_items", "restaurant_id, item_id", "name, category, price, ingredients, is_vegetarian, spice_level"
+DIM_RESTAURANTS_CTE = dim_cte("dim_restaurants", "restaurants", "restaurant_id", "name, city, country, address, opening_date, phone")
+DIM_CUSTOMERS_CTE = dim_cte("dim_customers", "customers", "customer_id", "name, email, phone, city, join_date")
+DIM_MENU_ITEMS_CTE = dim_cte(
+    "dim_menu_items", "menu_items", "restaurant_id, item_id", "name, category, price, ingredients, is_vegetarian, spice_level"
 )
+
+DIM_RESTAURANTS = "WITH" + DIM_RESTAURANTS_CTE + "SELECT * FROM dim_restaurants"
+DIM_CUSTOMERS = "WITH" + DIM_CUSTOMERS_CTE + "SELECT * FROM dim_customers"
+DIM_MENU_ITEMS = "WITH" + DIM_MENU_ITEMS_CTE + "SELECT * FROM dim_menu_items"
+
+
+def mean_half_up_sql(total: str, n: str, precision: int = 10, scale: int = 2) -> str:
+    """total / n rounded half up to `scale` places, computed on integer units."""
+    f = 10**scale
+    units = f"CAST(({total}) * {f} AS HUGEINT)"
+    q = f"((2 * abs({units}) + ({n})) // (2 * ({n})))"
+    signed = f"(CASE WHEN {units} < 0 THEN -{q} ELSE {q} END)"
+    return (
+        f"(CASE WHEN ({n}) > 0 THEN CAST(CAST({signed} AS DECIMAL(38,0)) * CAST(1 AS DECIMAL(38,{scale})) "
+        f"/ {f} AS DECIMAL({precision},{scale})) END)"
+    )

@@ -14,7 +14,8 @@ from brasserie.session import table_path
 
 
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode).format("parquet")
+    """Write a whole table; an overwrite replaces every partition (static overwrite)."""
+    writer = df.write.mode(mode).format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
