@@ -3,21 +3,14 @@
 An extract is read incrementally by its change-time cursor: rows at or after the last mark,
 minus the rows already landed at that boundary (stamps are coarse, so `>` alone could skip
 rows), and the greatest cursor value becomes the next mark. A keyed copy keeps one current
-row per primary key and folds each increment in.
+row per primary key and folds each increment in (see `brasserie.streaming.tables`).
 """
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brasserie.operators.changes import latest_by_key
-
-BUCKET = "_bucket"
-
 
 def incremental_rows(source: DataFrame, landed: DataFrame, cursor: str, since) -> DataFrame:
     """Rows with cursor >= since that are not already landed, as a multiset.
@@ -39,70 +32,3 @@ def next_mark(source: DataFrame, cursor: str) -> Column:
 def incremental_extract(source: DataFrame, landed: DataFrame, cursor: str, since) -> DataFrame:
     """The increment after `since` with the next mark on every row."""
     return incremental_rows(source, landed, cursor, since).withColumn("next_mark", next_mark(source, cursor))
-
-
-class KeyedTable:
-    """A stored table holding one current row per key, kept in hash buckets of the key.
-
-    `upsert` folds a batch in: it reduces the batch per key, reads only the buckets the batch
-    touches, reduces again with the stored rows and replaces just those buckets. The fold is
-    idempotent, so replaying a batch (after a failure at any point) gives the same table, and
-    nothing is ever deleted.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        order_by: Sequence[Column | str],
-        columns: Sequence[str],
-        buckets: int = 64,
-    ):
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
-        self.order_by = list(order_by)
-        self.columns = list(columns)
-        self.buckets = buckets
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int"))
-
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
-
-    def reduce(self, rows: DataFrame) -> DataFrame:
-        return latest_by_key(rows.select(*self.columns), self.keys, self.order_by)
-
-    def load(self, rows: DataFrame) -> None:
-        """Full load: replace the whole table with the reduced rows."""
-        reduced = self._bucketed(self.reduce(rows))
-        reduced.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            BUCKET
-        ).parquet(self.path)
-
-    def upsert(self, batch: DataFrame, token: str = "batch") -> None:
-        """Fold `batch` into the table, replacing only the buckets it touches."""
-        if not self.exists():
-            self.load(batch)
-            return
-        new = self._bucketed(self.reduce(batch))
-        touched = sorted(r[0] for r in new.select(BUCKET).distinct().collect())
-        if not touched:
-            return
-        stored = self._bucketed(self.read()).filter(F.col(BUCKET).isin(touched))
-        merged = self._bucketed(self.reduce(stored.drop(BUCKET).unionByName(new.drop(BUCKET))))
-        staging = posixpath.join(self.path, "_staging", token)
-        merged.repartition(BUCKET).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        staged.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            BUCKET
-        ).parquet(self.path)
