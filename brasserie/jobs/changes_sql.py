@@ -117,3 +117,16 @@ COMPACT_FACTS = (
 SELECT order_id, order_date, restaurant_id, customer_id, total_amount, order_status, last_updated FROM fact_orders
 """
 )
+
+BRONZE_KEYED_COPIES = (
+    "WITH" + _ORDERS + """
+SELECT order_id, order_timestamp, restaurant_id, customer_id, order_type, items, total_amount, payment_method,
+       order_status, last_updated
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY last_updated DESC, order_timestamp DESC NULLS LAST,
+    restaurant_id DESC NULLS LAST, customer_id DESC NULLS LAST, order_type DESC NULLS LAST, items DESC NULLS LAST,
+    total_amount DESC NULLS LAST, payment_method DESC NULLS LAST, order_status DESC NULLS LAST) AS rn
+  FROM o WHERE order_id IS NOT NULL AND last_updated IS NOT NULL
+) WHERE rn = 1
+"""
+)
