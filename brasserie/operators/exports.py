@@ -25,14 +25,17 @@ CSV_OPTIONS = {
 }
 
 
+# Marker the reader substitutes for an unquoted empty field, so that only those become null
+# while a quoted empty field stays an empty string.
+UNQUOTED_EMPTY = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """Write headed CSV; with `order_by`, files and the rows inside them follow that order
     (ascending, nulls first), through a range-partitioned sort."""
     out = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]) if order_by else df
     out.write.mode("overwrite").options(
         **CSV_OPTIONS,
-        emptyValue='""',
-        nullValue="",
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
     ).csv(path)
@@ -43,7 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     null rather than failing the job, and quoted cells may span lines."""
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", emptyValue="", nullValue="")
+        .options(**CSV_OPTIONS, multiLine="true", mode="PERMISSIVE", emptyValue="", nullValue=UNQUOTED_EMPTY)
         .csv(path)
     )
 

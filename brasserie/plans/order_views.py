@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brasserie.functions.numbers import mean_half_up
 from brasserie.operators.changes import current_rows, latest_by_key
 from brasserie.operators.orders import parse_items
 
@@ -65,7 +66,7 @@ def dish_lists(extract: DataFrame) -> DataFrame:
 def price_list(dim_restaurants: DataFrame, dim_menu_items: DataFrame) -> DataFrame:
     """Price of every item at every open restaurant that lists it, as base price × factor.
 
-    The base price of an item is the mean of its current prices; a restaurant's factor is the
+    The base price of an item is the mean of its current prices, half up to cents; a restaurant's factor is the
     mean ratio of its current prices to those base prices. Each price is the base price times
     the restaurant's factor, rounded half up to cents. All steps are equi-joins on the item or
     restaurant key.
@@ -74,7 +75,7 @@ def price_list(dim_restaurants: DataFrame, dim_menu_items: DataFrame) -> DataFra
     open_ids = current_rows(dim_restaurants).select("restaurant_id", F.col("name").alias("restaurant_name"))
     menu = menu.join(open_ids, "restaurant_id", "inner")
     base = menu.groupBy("item_id").agg(
-        F.avg("price").cast("decimal(12,4)").alias("base_price"),
+        mean_half_up(F.sum("price"), F.count("price"), 10, 2).alias("base_price"),
         F.min("name").alias("item_name"),
         F.min("category").alias("category"),
     )
@@ -88,7 +89,7 @@ def price_list(dim_restaurants: DataFrame, dim_menu_items: DataFrame) -> DataFra
         "item_id",
         "item_name",
         "category",
-        F.col("base_price").cast("decimal(10,2)").alias("base_price"),
+        "base_price",
         "price_factor",
         F.round(F.col("base_price") * F.col("price_factor"), 2).cast("decimal(10,2)").alias("price"),
     )
