@@ -30,9 +30,14 @@ class Inputs:
     def versions(self) -> DataFrame:
         return order_versions(self.raw("historical_orders"), self.raw("order_events"))
 
+    @cached_property
+    def order_headers(self) -> DataFrame:
+        """Order versions without parsed extract lines: enough for order-level work."""
+        return order_versions(self.raw("historical_orders"), self.raw("order_events"), with_lines=False)
+
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return silver.fact_orders(self.versions, self.now)
+        return silver.fact_orders(self.order_headers, self.now)
 
     @cached_property
     def fact_order_items(self) -> DataFrame:

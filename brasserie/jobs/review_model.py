@@ -10,6 +10,7 @@ from brasserie.jobs.inputs import Inputs
 from brasserie.operators import review_model as M
 from brasserie.operators.reviews import ISSUE_FLAGS, parse_analysis
 from brasserie.schemas import ANALYSIS_FIELDS
+from brasserie.session import table_path
 from brasserie.sources.store import save_table
 
 CLASSIFIER_NAME = "brasserie-review-classifier"
@@ -21,7 +22,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str):
     labelled = M.labelled_versions(inp.raw("reviews"), inp.raw("review_replies")).cache()
     train = labelled.filter(~M.is_holdout(labelled))
     holdout = labelled.filter(M.is_holdout(labelled))
-    model = M.train(train)
+    model = M.train(train, table_path(spark, "models", "review_labels"))
     return model, M.accuracy(model, holdout)
 
 

@@ -31,7 +31,7 @@ def _store_rule_counts(spark: SparkSession, obs: Observation, rules: Sequence[Ru
 
 def unified_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order version of the extract and the topic, standardized, repeats kept."""
-    return Inputs(spark, data_dir).versions.select(*VERSION_COLUMNS)
+    return Inputs(spark, data_dir).order_headers.select(*VERSION_COLUMNS)
 
 
 def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def order_lines_priced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rule_report(Inputs(spark, data_dir).versions, ORDER_RULES)
+    return rule_report(Inputs(spark, data_dir).order_headers, ORDER_RULES)
 
 
 def item_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def item_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions failing any order rule, with the rules they broke; stored as a quarantine table."""
-    rejected = quarantine(Inputs(spark, data_dir).versions, ORDER_RULES).select(
+    rejected = quarantine(Inputs(spark, data_dir).order_headers, ORDER_RULES).select(
         "source", "order_id", "last_updated", "order_status", "payment_method", "total_amount", "items_count", "failed_rules"
     )
     return save_table(spark, rejected, "quarantine", "order_versions")
@@ -63,7 +63,7 @@ def rejected_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_orders(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Build and store the order fact; per-rule drop counts are stored beside it."""
     inp = Inputs(spark, data_dir, now)
-    checked, obs = observe_rules(inp.versions, ORDER_RULES, "order_rules")
+    checked, obs = observe_rules(inp.order_headers, ORDER_RULES, "order_rules")
     out = save_table(spark, silver.fact_orders(checked, now), "silver", "fact_orders")
     _store_rule_counts(spark, obs, ORDER_RULES, "fact_orders")
     return out

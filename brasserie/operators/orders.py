@@ -51,7 +51,9 @@ def parse_order_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     null; extra fields are ignored. Nothing is filtered. `keep` names envelope columns to carry.
     """
     parsed = F.from_json(F.col("value").cast("string"), ORDER_EVENT)
-    return messages.select(*keep, parsed.alias("_e")).select(*keep, "_e.*")
+    # The generator parses each value once; without it the optimizer would split the parse into
+    # one pass over the text per field that a later filter reads.
+    return messages.select(*keep, F.inline(F.array(parsed)))
 
 
 def _lines_to_money(items):
@@ -69,39 +71,57 @@ def _lines_to_money(items):
 
 
 def parse_items(text):
-    """Parse the extract's JSON line list; null when unreadable."""
-    return F.from_json(text, LINES)
+    """Parse the extract's JSON line list; null when unreadable or not a JSON list."""
+    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, LINES))
 
 
-def historical_versions(extract: DataFrame) -> DataFrame:
-    """Extract rows as order versions with parsed lines."""
-    return extract.select(
-        F.lit(HISTORICAL).alias("source"),
-        *[c for c in ORDER_FIELDS if c != "total_amount"],
-        "total_amount",
-        parse_items(F.col("items")).alias("items"),
-    )
+def count_items(text):
+    """Number of lines in the extract's JSON line list without parsing the lines."""
+    return F.json_array_length(text)
+
+
+def computed_once(df: DataFrame, keep: list, computed: dict) -> DataFrame:
+    """Select `keep` plus columns whose expressions are evaluated exactly once per row.
+
+    The expressions run inside a one-row generator, so filters the optimizer derives from
+    later steps (such as "the line list is not empty" before an explode) cannot be pushed
+    beneath it and evaluate the expression a second time.
+    """
+    packed = F.struct(*[e.alias(n) for n, e in computed.items()])
+    return df.select(*keep, F.inline(F.array(packed)))
+
+
+def historical_versions(extract: DataFrame, with_lines: bool = True) -> DataFrame:
+    """Extract rows as order versions with their line count and, if asked, parsed lines.
+
+    Order-level work needs only the count, which is read without parsing the lines.
+    """
+    keep = [F.lit(HISTORICAL).alias("source"), *[c for c in ORDER_FIELDS if c != "total_amount"], "total_amount"]
+    items = F.col("items")
+    if not with_lines:
+        return extract.select(*keep, F.lit(None).cast(LINES).alias("items"), count_items(items).alias("items_count"))
+    return computed_once(extract, keep, {"items": parse_items(items), "items_count": count_items(items)})
 
 
 def event_versions(events: DataFrame) -> DataFrame:
     """Parsed order events as order versions: money to decimal(10,2), rounded half up."""
-    return events.select(
+    keep = [
         F.lit(EVENT).alias("source"),
         *[c for c in ORDER_FIELDS if c != "total_amount"],
         to_money(F.col("total_amount")).alias("total_amount"),
-        _lines_to_money(F.col("items")).alias("items"),
-    )
+    ]
+    return computed_once(events, keep, {"items": _lines_to_money(F.col("items")), "items_count": F.size("items")})
 
 
 def standardize(versions: DataFrame) -> DataFrame:
-    """Add the line count and calendar columns, in the common version layout."""
-    counted = versions.withColumn("items_count", F.size("items"))
-    return add_calendar(counted, "order_timestamp").select(*VERSION_COLUMNS, "items")
+    """Add the calendar columns, in the common version layout."""
+    return add_calendar(versions, "order_timestamp").select(*VERSION_COLUMNS, "items")
 
 
-def order_versions(extract: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every order version of both feeds, repeats kept, with parsed lines in `items`."""
-    hist = historical_versions(extract)
+def order_versions(extract: DataFrame, messages: DataFrame, with_lines: bool = True) -> DataFrame:
+    """Every order version of both feeds, repeats kept; with parsed lines in `items` unless
+    `with_lines` is false (then `items` is null for extract rows and only counts are kept)."""
+    hist = historical_versions(extract, with_lines)
     live = event_versions(parse_order_events(messages))
     return standardize(hist.unionByName(live))
 

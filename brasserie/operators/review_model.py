@@ -63,32 +63,52 @@ def is_holdout(df: DataFrame) -> F.Column:
     return F.pmod(F.xxhash64("review_id", "last_updated"), F.lit(HOLDOUT_BUCKETS)) == 0
 
 
-def pipeline(num_features: int = 1 << 16, max_iter: int = 30) -> Pipeline:
-    stages = [
-        SQLTransformer(statement="SELECT *, lower(coalesce(review_text, '')) AS _text FROM __THIS__"),
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern="[^\\p{L}\\p{N}']+", minTokenLength=1),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
-        HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
-        IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
-        StringIndexer(inputCol="sentiment", outputCol="sentiment_label", handleInvalid="keep", stringOrderType="alphabetAsc"),
+def feature_pipeline(num_features: int = 1 << 16) -> Pipeline:
+    """Text features (words and word pairs, hashed, IDF-weighted) and the sentiment index."""
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement="SELECT *, lower(coalesce(review_text, '')) AS _text FROM __THIS__"),
+            RegexTokenizer(inputCol="_text", outputCol="_words", pattern="[^\\p{L}\\p{N}']+", minTokenLength=1),
+            NGram(n=2, inputCol="_words", outputCol="_pairs"),
+            SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__"),
+            HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features),
+            IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
+            StringIndexer(inputCol="sentiment", outputCol="sentiment_label", handleInvalid="keep", stringOrderType="alphabetAsc"),
+        ]
+    )
+
+
+def classifiers(max_iter: int = 30) -> list[LogisticRegression]:
+    """One logistic regression per label: sentiment (three classes), then each issue flag."""
+    out = [
         LogisticRegression(
             labelCol="sentiment_label", predictionCol="sentiment_index", probabilityCol="_p0", rawPredictionCol="_r0",
             maxIter=max_iter, regParam=0.01, family="multinomial",
-        ),
+        )
     ]
     for i, f in enumerate(ISSUE_FLAGS, start=1):
-        stages.append(
+        out.append(
             LogisticRegression(
                 labelCol=f"{f}_label", predictionCol=f"{f}_prediction", probabilityCol=f"_p{i}", rawPredictionCol=f"_r{i}",
                 maxIter=max_iter, regParam=0.01,
             )
         )
-    return Pipeline(stages=stages)
-
-
-def train(labelled: DataFrame) -> PipelineModel:
-    return pipeline().fit(labelled)
+    return out
+
+
+def train(labelled: DataFrame, model_dir: str) -> PipelineModel:
+    """Fit the features once, each classifier on the cached features, and store the model.
+
+    The stored model is read back before use: a read model carries no training summaries,
+    which keeps its scoring closures small and serializable.
+    """
+    features = feature_pipeline().fit(labelled)
+    labels = ["sentiment_label", *[f"{f}_label" for f in ISSUE_FLAGS]]
+    data = features.transform(labelled).select("features", *labels).cache()
+    fitted = [c.fit(data) for c in classifiers()]
+    data.unpersist()
+    PipelineModel(stages=[*features.stages, *fitted]).write().overwrite().save(model_dir)
+    return PipelineModel.load(model_dir)
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
