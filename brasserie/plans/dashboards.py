@@ -86,6 +86,23 @@ def peak_hours(fact_orders: DataFrame, start: dt.date, end: dt.date) -> DataFram
     return f.groupBy("day_of_week", "order_hour").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def peak_hours_grid(fact_orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The peak-hours grid: one row per weekday, one column per hour 0 to 23 (listed, so the
+    pivot needs no pass to discover its values)."""
+    f = in_date_range(fact_orders, start, end)
+    grid = f.groupBy(iso_weekday(F.col("order_date")).cast("int").alias("weekday_number"), "day_of_week").pivot(
+        "order_hour", list(range(24))
+    ).agg(F.count(F.lit(1)))
+    return grid.select(
+        "weekday_number", "day_of_week", *[F.coalesce(F.col(str(h)), F.lit(0)).alias(f"h{h:02d}") for h in range(24)]
+    )
+
+
+def restaurant_city(scorecard: DataFrame, restaurant_name: str) -> DataFrame:
+    """City of the restaurants currently bearing a name, from the review scorecard."""
+    return scorecard.filter(F.col("restaurant_name") == F.lit(restaurant_name)).select("restaurant_id", "city")
+
+
 def revenue_by_order_type(fact_orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     f = in_date_range(fact_orders, start, end)
     return f.groupBy("order_type").agg(
@@ -105,18 +122,21 @@ def revenue_by_category(
     )
 
 
-def month_start(ts) -> F.Column:
-    return F.trunc(F.to_date(ts), "month")
+def period_start(ts, grain: str = "month") -> F.Column:
+    """First day of the day, ISO week (Monday) or month of a time."""
+    if grain not in ("day", "week", "month"):
+        raise ValueError(f"unknown grain {grain!r}")
+    return F.to_date(F.date_trunc(grain, ts))
 
 
-def review_volume(fact_reviews: DataFrame) -> DataFrame:
-    return fact_reviews.groupBy(month_start(F.col("review_timestamp")).alias("period_start")).agg(
+def review_volume(fact_reviews: DataFrame, grain: str = "month") -> DataFrame:
+    return fact_reviews.groupBy(period_start(F.col("review_timestamp"), grain).alias("period_start")).agg(
         F.count(F.lit(1)).alias("reviews")
     )
 
 
-def sentiment_trend(fact_reviews: DataFrame) -> DataFrame:
-    return fact_reviews.groupBy(month_start(F.col("review_timestamp")).alias("period_start")).agg(
+def sentiment_trend(fact_reviews: DataFrame, grain: str = "month") -> DataFrame:
+    return fact_reviews.groupBy(period_start(F.col("review_timestamp"), grain).alias("period_start")).agg(
         *[F.count_if(F.col("sentiment") == s).alias(s) for s in SENTIMENTS]
     )
 

@@ -28,3 +28,27 @@ def save_table(
     path = table_path(spark, layer, name)
     save(df, path, partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def materialize(
+    spark: SparkSession, df: DataFrame, name: str, path: str, comment: str = "", properties: dict | None = None
+) -> DataFrame:
+    """Store `df` as catalog table `name` at `path`, with a comment and table properties
+    (such as the layer it belongs to)."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    props = {**({"comment": comment} if comment else {}), **(properties or {})}
+    if props:
+        pairs = ", ".join(f"'{k}' = '{str(v).replace(chr(39), chr(39) * 2)}'" for k, v in props.items())
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
+    return spark.table(name)
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Name an intermediate result for SQL and read it back by name."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """Bring `df` to a declared column list and types (by name; missing columns fail)."""
+    return df.to(schema)
