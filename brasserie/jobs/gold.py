@@ -10,7 +10,7 @@ from brasserie.jobs.inputs import Inputs
 from brasserie.plans import gold
 from brasserie.sources.store import save_table
 
-# Reference date and spend threshold of the customer profile unless a caller passes others.
+# As-of date and spend threshold of the customer profile unless a caller passes others.
 PROFILE_AS_OF = dt.date(2026, 1, 1)
 PROFILE_VIP_THRESHOLD = 50000
 

@@ -13,9 +13,13 @@ from brasserie.sources.tables import read_table
 
 
 class Inputs:
-    """Lazily built DataFrames over one data folder; nothing runs until an action."""
+    """Lazily built DataFrames over one data folder; nothing runs until an action.
+
+    Calendar columns and date filters are defined in UTC, so the session zone is pinned to UTC.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, now=None):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
         self.now = now
