@@ -130,3 +130,22 @@ FROM (
 ) WHERE rn = 1
 """
 )
+
+ORDER_EVENTS_BRONZE = """
+WITH m AS (SELECT try(json(decode(value))) AS j FROM order_events),
+o AS (SELECT CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM m)
+SELECT j->>'$.order_id' AS order_id,
+       timezone('UTC', try_cast(j->>'$.order_timestamp' AS TIMESTAMPTZ)) AS order_timestamp,
+       j->>'$.restaurant_id' AS restaurant_id, j->>'$.customer_id' AS customer_id, j->>'$.order_type' AS order_type,
+       CASE WHEN json_type(j, '$.items') = 'ARRAY' THEN
+         list_transform(CAST(json_extract(j, '$.items[*]') AS JSON[]), lambda x: {
+           'item_id': x->>'$.item_id', 'name': x->>'$.name', 'category': x->>'$.category',
+           'quantity': try_cast(x->>'$.quantity' AS INTEGER),
+           'unit_price': try_cast(x->>'$.unit_price' AS DOUBLE),
+           'subtotal': try_cast(x->>'$.subtotal' AS DOUBLE)})
+       END AS items,
+       try_cast(j->>'$.total_amount' AS DOUBLE) AS total_amount,
+       j->>'$.payment_method' AS payment_method, j->>'$.order_status' AS order_status,
+       timezone('UTC', try_cast(j->>'$.last_updated' AS TIMESTAMPTZ)) AS last_updated
+FROM o
+"""

@@ -51,3 +51,5 @@ def compact_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = compact_table(spark, source, table_path(spark, "silver", "fact_orders_compacted"), ("order_date", "restaurant_id"))
     return out.select("order_id", "order_date", "restaurant_id", "customer_id", "total_amount", "order_status", "last_updated")
 
+
+

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from brasserie.operators.masking import HEX_DIGITS, MASK_LENGTH, MASK_SYMBOLS
+from brasserie.operators.reviews import ANALYSIS_INSTRUCTION
+
 # Stored replies with their analysis: a field keeps its value only when its JSON type matches.
 REPLIES_CTE = """
 rp_raw AS (
@@ -58,3 +61,40 @@ SELECT rule, CAST(failed AS BIGINT) AS failed, CAST(evaluated AS BIGINT) AS eval
 FROM tot UNPIVOT (failed FOR rule IN (valid_sentiment, valid_rating))
 """
 )
+
+FACT_REVIEWS_STREAMING = (
+    "WITH" + REPLIES_CTE + """
+SELECT review_timestamp, review_id, order_id, customer_id, restaurant_id, rating, review_text, sentiment,
+       issue_delivery, issue_food_quality, issue_pricing, issue_portion_size
+FROM fact_reviews
+"""
+)
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+REVIEW_PROMPTS = f"""
+SELECT review_id, timezone('UTC', last_updated) AS last_updated, {_text(ANALYSIS_INSTRUCTION)} || max(review_text) AS prompt
+FROM reviews GROUP BY review_id, last_updated
+"""
+
+
+def _mask(value: str, salt: str) -> str:
+    digest = f"substr(sha256({_text(salt)} || {value}), 1, {MASK_LENGTH})"
+    return f"CASE WHEN {value} IS NOT NULL THEN translate({digest}, {_text(HEX_DIGITS)}, {_text(MASK_SYMBOLS)}) END"
+
+
+def mask_customers_sql(salt: str) -> str:
+    local = "regexp_extract(email, '^(.*)@[^@]*$', 1)"
+    domain = "string_split(email, '@')[-1]"
+    email = f"CASE WHEN contains(email, '@') THEN {_mask(local, salt)} || '@' || {domain} ELSE {_mask('email', salt)} END"
+    return f"""
+SELECT customer_id, {_mask('name', salt)} AS name, {email} AS email, {_mask('phone', salt)} AS phone, city, join_date,
+       timezone('UTC', last_updated) AS last_updated
+FROM customers
+"""
+
+# The masked customer extract under the default salt of the masking job.
+MASK_CUSTOMER_PII = mask_customers_sql("brasserie-share")

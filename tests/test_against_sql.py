@@ -75,6 +75,8 @@ CASES = [
     (topic.unparsed_order_events, changes_sql.UNPARSED_ORDER_EVENTS, ()),
     (exports.export_orders_csv, changes_sql.EXPORT_ORDERS_CSV, ()),
     (exports.compact_facts, changes_sql.COMPACT_FACTS, ()),
+    (reviews.review_prompts, reviews_sql.REVIEW_PROMPTS, ()),
+    (exports.mask_customer_pii, reviews_sql.MASK_CUSTOMER_PII, ()),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]
