@@ -41,6 +41,8 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary-key conflicts in the extracts: null key parts per table, keys with two or more
+    distinct rows at one change time, and orders carrying more than one review."""
     inp = Inputs(spark, data_dir)
     parts = [A.key_violations(inp.raw(t), t, keys) for t, keys in PRIMARY_KEYS.items()]
     parts.append(A.many_per_parent(inp.raw("reviews"), "reviews", "order_id", "review_id", "many_reviews_per_order"))
@@ -48,11 +50,15 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child values of the six foreign keys without a parent row in any version, with the number
+    of child rows carrying each."""
     inp = Inputs(spark, data_dir)
     return _union([A.orphans(inp.raw(c), c, cc, inp.raw(p), pc) for c, cc, p, pc in FOREIGN_KEYS])
 
 
 def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows outside the four declared value domains (spice level, order type, order status,
+    rating 1 to 5); as in a table check, NULL passes."""
     inp = Inputs(spark, data_dir)
     menu, orders, reviews = inp.raw("menu_items"), inp.raw("historical_orders"), inp.raw("reviews")
     return _union(
@@ -66,6 +72,7 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, event-time range and money total of the order, event and review inputs."""
     inp = Inputs(spark, data_dir)
     return _union(
         [
@@ -77,9 +84,11 @@ def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rating value occurs in the review extract, null and out-of-range included."""
     return A.value_counts(Inputs(spark, data_dir).raw("reviews"), "rating")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every input table, repeats included."""
     inp = Inputs(spark, data_dir)
     return _union([A.row_count(inp.raw(t), t) for t in TABLES])

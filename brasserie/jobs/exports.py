@@ -31,6 +31,7 @@ def import_orders_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 
 
 def mask_customer_pii(spark: SparkSession, data_dir: str, salt: str = DEFAULT_MASK_SALT) -> DataFrame:
+    """The customer extract with names, emails (before the domain) and phones masked for sharing."""
     return mask_columns(Inputs(spark, data_dir).raw("customers"), salt)
 
 

@@ -26,10 +26,13 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order date, exact orders and approximate distinct customers and restaurants, for
+    dashboards that need a fixed cost per day at any scale."""
     return gold.approx_daily_uniques(Inputs(spark, data_dir).fact_orders)
 
 
 def restaurant_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review scorecard per open restaurant over all time, stored."""
     inp = Inputs(spark, data_dir)
     return save_table(spark, gold.restaurant_reviews(inp.dim_restaurants, inp.fact_reviews), "gold", "restaurant_reviews")
 
@@ -37,6 +40,7 @@ def restaurant_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_360(
     spark: SparkSession, data_dir: str, as_of: dt.date = PROFILE_AS_OF, threshold: float = PROFILE_VIP_THRESHOLD
 ) -> DataFrame:
+    """Profile of every open customer (spend, recency, tier, favourites, reviews given), stored."""
     inp = Inputs(spark, data_dir)
     profile = gold.customer_360(
         inp.dim_customers,

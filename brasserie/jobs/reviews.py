@@ -11,6 +11,7 @@ from brasserie.operators.reviews import attach_analysis, parse_replies, with_pro
 
 
 def parse_review_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored model replies parsed into the nine-field analysis, flagging non-object replies."""
     return parse_replies(Inputs(spark, data_dir).raw("review_replies"))
 
 
@@ -20,6 +21,7 @@ def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure counts of the two review rules over all review rows."""
     inp = Inputs(spark, data_dir)
     return rule_report(attach_analysis(inp.raw("reviews"), inp.raw("review_replies")), REVIEW_RULES)
 

@@ -87,6 +87,7 @@ def _mask(value: str, salt: str) -> str:
 
 
 def mask_customers_sql(salt: str) -> str:
+    """The masked customer extract under `salt`."""
     local = "regexp_extract(email, '^(.*)@[^@]*$', 1)"
     domain = "string_split(email, '@')[-1]"
     email = f"CASE WHEN contains(email, '@') THEN {_mask(local, salt)} || '@' || {domain} ELSE {_mask('email', salt)} END"

@@ -45,10 +45,12 @@ def order_lines_priced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure counts of the nine order rules over all order versions."""
     return rule_report(Inputs(spark, data_dir).order_headers, ORDER_RULES)
 
 
 def item_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure counts of the eight line rules over all order lines."""
     return rule_report(explode_lines(Inputs(spark, data_dir).versions), ITEM_RULES)
 
 
@@ -82,12 +84,15 @@ def fact_order_items(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 
 def dim_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant history with validity intervals, stored."""
     return save_table(spark, Inputs(spark, data_dir).dim_restaurants, "silver", "dim_restaurants")
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer history with validity intervals, stored."""
     return save_table(spark, Inputs(spark, data_dir).dim_customers, "silver", "dim_customers")
 
 
 def dim_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu history per restaurant and item with validity intervals, stored."""
     return save_table(spark, Inputs(spark, data_dir).dim_menu_items, "silver", "dim_menu_items")

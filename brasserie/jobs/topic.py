@@ -25,6 +25,7 @@ def unparsed_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_events_to_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live order events in the extract's layout and types, so both feeds share one schema."""
     return events.conform_to_extract(Inputs(spark, data_dir).raw("order_events"))
 
 

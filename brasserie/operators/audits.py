@@ -75,6 +75,7 @@ def domain_check(df: DataFrame, check_name: str, predicate: Column) -> DataFrame
 
 
 def load_profile(df: DataFrame, table: str, time_column: str, amount: str | None) -> DataFrame:
+    """Row count, time range and (optionally) money total of one table."""
     total = F.sum(amount).cast("decimal(20,2)") if amount else F.lit(None).cast("decimal(20,2)")
     return df.agg(
         F.lit(table).alias("table_name"),
@@ -91,4 +92,5 @@ def value_counts(df: DataFrame, column: str, name: str = "n") -> DataFrame:
 
 
 def row_count(df: DataFrame, table: str) -> DataFrame:
+    """One row: the table's name and its row count."""
     return df.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("record_count"))

@@ -18,6 +18,7 @@ MASK_LENGTH = 24
 
 
 def mask_value(value: Column, salt: str) -> Column:
+    """Salted digest of a value in the mask alphabet; null stays null."""
     digest = F.substring(F.sha2(F.concat(F.lit(salt), value), 256), 1, MASK_LENGTH)
     return F.when(value.isNotNull(), F.translate(digest, HEX_DIGITS, MASK_SYMBOLS))
 

@@ -64,6 +64,7 @@ REVIEW_RULES = (
 
 
 def passes_all(rules: Sequence[Rule]) -> Column:
+    """True when a row passes every rule."""
     return reduce(lambda a, b: a & b, [r.passes() for r in rules])
 
 

@@ -74,6 +74,7 @@ def best_sellers(
 
 
 def orders_by_weekday(fact_orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Order counts per ISO weekday number and name."""
     f = in_date_range(fact_orders, start, end)
     return f.groupBy(
         iso_weekday(F.col("order_date")).cast("int").alias("weekday_number"),
@@ -82,6 +83,7 @@ def orders_by_weekday(fact_orders: DataFrame, start: dt.date, end: dt.date) -> D
 
 
 def peak_hours(fact_orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Order counts per weekday name and hour of day."""
     f = in_date_range(fact_orders, start, end)
     return f.groupBy("day_of_week", "order_hour").agg(F.count(F.lit(1)).alias("orders"))
 
@@ -104,6 +106,7 @@ def restaurant_city(scorecard: DataFrame, restaurant_name: str) -> DataFrame:
 
 
 def revenue_by_order_type(fact_orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Revenue and orders per channel as written."""
     f = in_date_range(fact_orders, start, end)
     return f.groupBy("order_type").agg(
         F.sum("total_amount").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")
@@ -130,18 +133,21 @@ def period_start(ts, grain: str = "month") -> F.Column:
 
 
 def review_volume(fact_reviews: DataFrame, grain: str = "month") -> DataFrame:
+    """Review counts per period."""
     return fact_reviews.groupBy(period_start(F.col("review_timestamp"), grain).alias("period_start")).agg(
         F.count(F.lit(1)).alias("reviews")
     )
 
 
 def sentiment_trend(fact_reviews: DataFrame, grain: str = "month") -> DataFrame:
+    """Sentiment counts per period."""
     return fact_reviews.groupBy(period_start(F.col("review_timestamp"), grain).alias("period_start")).agg(
         *[F.count_if(F.col("sentiment") == s).alias(s) for s in SENTIMENTS]
     )
 
 
 def review_kpis(fact_reviews: DataFrame) -> DataFrame:
+    """One row: review count, mean rating half up to two places, sentiment split."""
     g = fact_reviews.agg(
         F.count(F.lit(1)).alias("total_reviews"),
         F.sum("rating").alias("_rsum"),

@@ -32,6 +32,7 @@ def sample_by_key(df: DataFrame, key: str, fraction: float, buckets: int = 10000
 
 
 def review_order_sample(fact_orders: DataFrame, fraction: float = 0.35) -> DataFrame:
+    """Order ids chosen for review requests by a hash of the id."""
     return sample_by_key(fact_orders.select("order_id"), "order_id", fraction)
 
 

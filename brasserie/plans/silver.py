@@ -49,6 +49,7 @@ FACT_ITEM_COLUMNS = (
 
 
 def ingestion_time(now=None) -> Column:
+    """The run time, or a fixed time when one is given."""
     return F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
 
 
@@ -85,15 +86,18 @@ def reduce_lines(candidates: DataFrame) -> DataFrame:
 
 
 def fact_order_items(versions: DataFrame, now=None) -> DataFrame:
+    """Latest valid line per (order_id, item_id); `_ingestion_timestamp` is the run time."""
     latest = reduce_lines(line_candidates(versions))
     return latest.select(*FACT_ITEM_COLUMNS, ingestion_time(now).alias("_ingestion_timestamp"))
 
 
 def dim_restaurants(changes: DataFrame) -> DataFrame:
+    """Restaurant history keyed by restaurant_id."""
     return version_history(changes, ["restaurant_id"])
 
 
 def dim_customers(changes: DataFrame) -> DataFrame:
+    """Customer history keyed by customer_id."""
     return version_history(changes, ["customer_id"])
 
 

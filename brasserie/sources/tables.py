@@ -16,6 +16,7 @@ TABLES = tuple(INPUT_SCHEMAS)
 
 
 def table_location(data_dir: str, name: str) -> str:
+    """Folder of one landed table inside a data folder."""
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
@@ -33,4 +34,5 @@ def stream_table(spark: SparkSession, location: str, name: str, max_files_per_tr
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several landed tables by name."""
     return {name: read_table(spark, data_dir, name) for name in names}

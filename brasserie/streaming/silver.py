@@ -40,10 +40,12 @@ def order_versions_stream(extract_rows: DataFrame, messages: DataFrame) -> DataF
 
 
 def fact_orders_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
+    """Bucketed table holding the order fact and the feed each row came from."""
     return BucketedTable(spark, path, ["order_id"], ORDER_BASE, silver.reduce_orders, buckets)
 
 
 def fact_order_items_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
+    """Bucketed table holding the line fact and the feed each row came from."""
     return BucketedTable(spark, path, ["order_id", "item_id"], ITEM_BASE, silver.reduce_lines, buckets)
 
 
@@ -64,6 +66,7 @@ def fold_orders(table: BucketedTable, versions: DataFrame, batch_id: int) -> lis
 
 
 def fold_lines(table: BucketedTable, versions: DataFrame, batch_id: int) -> list[int]:
+    """Fold one batch of order versions into the line fact; returns the replaced buckets."""
     candidates = silver.line_candidates(versions).withColumn("_ingestion_timestamp", F.current_timestamp())
     return table.fold(candidates, f"batch-{batch_id}")
 
@@ -80,14 +83,17 @@ def start_fold(
 
 
 def start_fact_orders(versions: DataFrame, table: BucketedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain the order fact from a stream of order versions."""
     return start_fold(versions, lambda df, bid: fold_orders(table, df, bid), checkpoint, available_now)
 
 
 def start_fact_order_items(versions: DataFrame, table: BucketedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain the line fact from a stream of order versions."""
     return start_fold(versions, lambda df, bid: fold_lines(table, df, bid), checkpoint, available_now)
 
 
 def start_dimension(changes: DataFrame, table: BucketedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Maintain one dimension history from a stream of extract rows."""
     return start_fold(changes, lambda df, bid: table.fold(df, f"batch-{bid}"), checkpoint, available_now)
 
 
