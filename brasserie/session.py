@@ -55,3 +55,18 @@ def shared_dir(spark: SparkSession) -> str:
 def table_path(spark: SparkSession, layer: str, name: str) -> str:
     """Location of a stored table of one layer (bronze, silver, gold or ops) in the shared folder."""
     return posixpath.join(shared_dir(spark), "brasserie", layer, name)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return found is not None and len(found) > 0
