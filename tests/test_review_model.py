@@ -30,3 +30,19 @@ def test_caller_supplied_model_runs_in_batches(spark):
 
     got = {r.review_id: r.reply for r in M.score_with(df, fake_model, "fake").collect()}
     assert got == {"A": '{"sentiment": "neutral"}', "B": None}
+
+
+def test_analysis_replies_parse_back_to_the_predictions(spark):
+    d = data_dir("sf0.001")
+    out = review_model.review_analysis_model(spark, d).cache()
+    versions = M.versions(review_model.Inputs(spark, d).raw("reviews"))
+    assert out.count() == versions.count()
+    rows = out.collect()
+    for r in rows:
+        assert r.sentiment in M.SENTIMENT_LABELS
+        for issue in ("delivery", "food_quality", "pricing", "portion_size"):
+            flag, reason = r[f"issue_{issue}"], r[f"issue_{issue}_reason"]
+            assert flag in (True, False) and reason is not None
+            if not flag:
+                assert reason == ""
+    out.unpersist()
