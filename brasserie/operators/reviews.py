@@ -33,12 +33,29 @@ def with_prompt(reviews: DataFrame, text: str = "review_text") -> DataFrame:
 
 def is_json_object(reply: Column) -> Column:
     """True when the text is one JSON object (surrounding white space allowed)."""
-    return F.coalesce(F.json_object_keys(reply).isNotNull(), F.lit(False))
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(reply)).startswith("OBJECT"), F.lit(False))
+
+
+def _typed_field(doc: Column, name: str, json_type: str, spark_type: str) -> Column:
+    """A field of a parsed JSON document, kept only when its JSON type is `json_type`."""
+    raw = F.try_variant_get(doc, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(raw) == json_type, F.try_variant_get(doc, f"$.{name}", spark_type))
 
 
 def parse_analysis(reply: Column) -> Column:
-    """The nine-field analysis struct; null when the reply is not a JSON object."""
-    return F.when(is_json_object(reply), F.from_json(reply, ANALYSIS))
+    """The nine-field analysis struct; null when the reply is not a JSON object.
+
+    Each field takes its value only when its JSON type matches (a string for the sentiment
+    and reasons, true or false for the flags); otherwise it is null.
+    """
+    doc = F.try_parse_json(reply)
+    fields = [
+        _typed_field(doc, f.name, "BOOLEAN" if f.dataType.typeName() == "boolean" else "STRING", f.dataType.typeName()).alias(
+            f.name
+        )
+        for f in ANALYSIS.fields
+    ]
+    return F.when(is_json_object(reply), F.struct(*fields))
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

@@ -71,3 +71,11 @@ def test_prompt_is_instruction_then_text(spark):
     df = spark.createDataFrame([("A", "Great food"), ("B", None)], "review_id string, review_text string")
     got = {r.review_id: r.prompt for r in with_prompt(df).collect()}
     assert got["A"].endswith("Review: Great food") and "sentiment" in got["A"] and got["B"] is None
+
+
+def test_fields_of_the_wrong_json_type_are_null(spark):
+    reply = json.dumps({"sentiment": 5, "issue_delivery": "true", "issue_pricing": True, "issue_pricing_reason": ["x"]})
+    row = parse_replies(_replies(spark, [("A", reply), ("B", "[1, 2]")])).orderBy("review_id").collect()
+    assert row[0].parsed and row[0].sentiment is None and row[0].issue_delivery is None
+    assert row[0].issue_pricing is True and row[0].issue_pricing_reason is None
+    assert not row[1].parsed and row[1].sentiment is None
