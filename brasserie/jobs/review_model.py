@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brasserie.jobs.inputs import Inputs
 from brasserie.operators import review_model as M
-from brasserie.operators.reviews import ISSUE_FLAGS, parse_analysis
+from brasserie.operators.reviews import ISSUE_FLAGS, analysis_of, with_parsed_reply
 from brasserie.schemas import ANALYSIS_FIELDS
 from brasserie.session import table_path
 from brasserie.sources.store import save_table
@@ -42,8 +42,8 @@ def review_analysis_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model's JSON layout, parsed back into the nine analysis fields."""
     model, _ = train_and_evaluate(spark, data_dir)
     all_versions = M.versions(Inputs(spark, data_dir).raw("reviews"))
-    replies = M.analysis_reply(M.predict(model, all_versions))
-    a = parse_analysis(F.col("reply"))
+    replies = with_parsed_reply(M.analysis_reply(M.predict(model, all_versions)))
+    a = analysis_of(F.col("_doc"))
     return replies.select(
         "review_id",
         "last_updated",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brasserie.functions.calendar import add_calendar
 from brasserie.functions.numbers import to_money
+from brasserie.operators.common import computed_once
 from brasserie.schemas import LINES, ORDER_EVENT
 
 HISTORICAL = "historical"
@@ -80,17 +81,6 @@ def count_items(text):
     return F.json_array_length(text)
 
 
-def computed_once(df: DataFrame, keep: list, computed: dict) -> DataFrame:
-    """Select `keep` plus columns whose expressions are evaluated exactly once per row.
-
-    The expressions run inside a one-row generator, so filters the optimizer derives from
-    later steps (such as "the line list is not empty" before an explode) cannot be pushed
-    beneath it and evaluate the expression a second time.
-    """
-    packed = F.struct(*[e.alias(n) for n, e in computed.items()])
-    return df.select(*keep, F.inline(F.array(packed)))
-
-
 def historical_versions(extract: DataFrame, with_lines: bool = True) -> DataFrame:
     """Extract rows as order versions with their line count and, if asked, parsed lines.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brasserie.operators.reviews import ISSUE_FLAGS, parse_analysis
+from brasserie.operators.reviews import ISSUE_FLAGS, analysis_of, with_parsed_reply
 from brasserie.schemas import ISSUES
 
 SENTIMENT_LABELS = ("positive", "neutral", "negative")
@@ -44,9 +44,8 @@ def versions(reviews: DataFrame) -> DataFrame:
 
 def labelled_versions(reviews: DataFrame, replies: DataFrame) -> DataFrame:
     """Versions whose stored reply has a valid sentiment; null flags count as false."""
-    a = replies.select(
-        "review_id", F.col("review_last_updated").alias("last_updated"), parse_analysis(F.col("reply")).alias("a")
-    )
+    parsed = with_parsed_reply(replies.select("review_id", F.col("review_last_updated").alias("last_updated"), "reply"))
+    a = parsed.select("review_id", "last_updated", analysis_of(F.col("_doc")).alias("a"))
     j = versions(reviews).join(a, ["review_id", "last_updated"], "inner")
     j = j.filter(F.col("a.sentiment").isin(*SENTIMENT_LABELS))
     return j.select(

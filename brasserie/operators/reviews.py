@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brasserie.operators.common import computed_once
 from brasserie.operators.quality import REVIEW_RULES, expect_or_drop
 from brasserie.schemas import ANALYSIS, ANALYSIS_FIELDS, ISSUES
 
@@ -31,9 +32,13 @@ def with_prompt(reviews: DataFrame, text: str = "review_text") -> DataFrame:
     return reviews.withColumn("prompt", F.concat(F.lit(ANALYSIS_INSTRUCTION), F.col(text)))
 
 
+def _is_object(doc: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+
+
 def is_json_object(reply: Column) -> Column:
     """True when the text is one JSON object (surrounding white space allowed)."""
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(reply)).startswith("OBJECT"), F.lit(False))
+    return _is_object(F.try_parse_json(reply))
 
 
 def _typed_field(doc: Column, name: str, json_type: str, spark_type: str) -> Column:
@@ -42,38 +47,46 @@ def _typed_field(doc: Column, name: str, json_type: str, spark_type: str) -> Col
     return F.when(F.schema_of_variant(raw) == json_type, F.try_variant_get(doc, f"$.{name}", spark_type))
 
 
-def parse_analysis(reply: Column) -> Column:
-    """The nine-field analysis struct; null when the reply is not a JSON object.
+def analysis_of(doc: Column) -> Column:
+    """The nine-field analysis of a parsed reply (a variant); null unless it is a JSON object.
 
     Each field takes its value only when its JSON type matches (a string for the sentiment
     and reasons, true or false for the flags); otherwise it is null.
     """
-    doc = F.try_parse_json(reply)
-    fields = [
-        _typed_field(doc, f.name, "BOOLEAN" if f.dataType.typeName() == "boolean" else "STRING", f.dataType.typeName()).alias(
-            f.name
-        )
-        for f in ANALYSIS.fields
-    ]
-    return F.when(is_json_object(reply), F.struct(*fields))
+    fields = []
+    for f in ANALYSIS.fields:
+        kind = f.dataType.typeName()
+        fields.append(_typed_field(doc, f.name, "BOOLEAN" if kind == "boolean" else "STRING", kind).alias(f.name))
+    return F.when(_is_object(doc), F.struct(*fields))
+
+
+def parse_analysis(reply: Column) -> Column:
+    """The analysis of reply text as one expression (parses the text once per field read;
+    `with_parsed_reply` then `analysis_of` parses it once per row)."""
+    return analysis_of(F.try_parse_json(reply))
+
+
+def with_parsed_reply(df: DataFrame, reply: str = "reply") -> DataFrame:
+    """`df` plus `_doc`, its reply parsed into a variant exactly once per row."""
+    return computed_once(df, df.columns, {"_doc": F.try_parse_json(F.col(reply))})
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per stored reply: `parsed` and the nine fields."""
-    return replies.select(
+    parsed = with_parsed_reply(replies.select("review_id", "review_last_updated", "reply"))
+    return parsed.select(
         "review_id",
         "review_last_updated",
-        is_json_object(F.col("reply")).alias("parsed"),
-        parse_analysis(F.col("reply")).alias("_a"),
+        _is_object(F.col("_doc")).alias("parsed"),
+        analysis_of(F.col("_doc")).alias("_a"),
     ).select("review_id", "review_last_updated", "parsed", *[F.col(f"_a.{f}").alias(f) for f in ANALYSIS_FIELDS])
 
 
 def attach_analysis(reviews: DataFrame, replies: DataFrame) -> DataFrame:
     """Review rows with the analysis of their own version (reply matched on review_id and
     last_updated) as struct `analysis_json` and its nine flattened fields."""
-    r = replies.select(
-        "review_id", F.col("review_last_updated").alias("last_updated"), parse_analysis(F.col("reply")).alias("analysis_json")
-    )
+    parsed = with_parsed_reply(replies.select("review_id", F.col("review_last_updated").alias("last_updated"), "reply"))
+    r = parsed.select("review_id", "last_updated", analysis_of(F.col("_doc")).alias("analysis_json"))
     j = reviews.join(r, ["review_id", "last_updated"], "left")
     return j.select(*REVIEW_COLUMNS, "analysis_json", *[F.col(f"analysis_json.{f}").alias(f) for f in ANALYSIS_FIELDS])
 
