@@ -75,3 +75,18 @@ def test_bronze_ingestion_is_exactly_once_across_restarts(spark, scratch):
     _run(start_event_ingestion(read_landed_messages(spark, land, 1), target, cp))
     got = spark.read.parquet(target)
     assert got.count() == 3 and got.filter(F.col("order_id").isNull()).count() == 1
+
+
+def test_refresh_rewrites_only_the_touched_dates(spark, scratch):
+    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"), buckets=4)
+    summary = os.path.join(scratch, "summary")
+    v1 = order_versions(
+        extracts(spark, extract_row("A", order_timestamp="2025-03-07 12:00:00"), extract_row("B", order_timestamp="2025-03-09 12:00:00")),
+        messages(spark, event_message(9, None)),
+    )
+    refresh.fold_orders_and_summary(spark, table, summary, v1, 0)
+    untouched = os.path.join(summary, "order_date=2025-03-09")
+    before = sorted(os.listdir(untouched))
+    newer = extract_row("A", order_timestamp="2025-03-07 12:00:00", order_status="delivered", last_updated="2025-03-07 13:00:00")
+    refresh.fold_orders_and_summary(spark, table, summary, order_versions(extracts(spark, newer), messages(spark, event_message(9, None))), 1)
+    assert sorted(os.listdir(untouched)) == before
