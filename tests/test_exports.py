@@ -142,3 +142,22 @@ def test_export_job_reads_back_the_whole_extract(spark):
     d = data_dir("sf0.001")
     back = exports.export_orders_csv(spark, d)
     assert _multiset(back) == _multiset(read_table(spark, d, "historical_orders"))
+
+
+def test_compaction_reduces_files_and_clusters_by_date(spark, scratch):
+    from pyspark.sql import functions as F
+
+    d = data_dir("sf0.01")
+    source = os.path.join(scratch, "landed")
+    dashboards.Inputs(spark, d).fact_orders.repartition(12).write.parquet(source)
+    target = os.path.join(scratch, "compacted")
+    from brasserie.operators.exports import compact
+
+    compact(spark.read.parquet(source), target, ("order_date", "restaurant_id"), 3)
+    files = spark.read.parquet(target).inputFiles()
+    assert len(files) == 3 < len(spark.read.parquet(source).inputFiles())
+    ranges = sorted(
+        spark.read.parquet(f).agg(F.min("order_date"), F.max("order_date")).first() for f in files
+    )
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert _multiset(spark.read.parquet(target)) == _multiset(spark.read.parquet(source))
