@@ -118,3 +118,20 @@ def test_rule_report_counts_every_failure(spark):
     assert report["valid_payment_method"] == (1, 3, 1)
     assert report["valid_order_id"] == (1, 3, 1)
     assert report["valid_customer_id"] == (1, 3, 1)
+
+
+def test_unreadable_messages_get_the_first_reason_that_applies(spark):
+    from brasserie.sources.events import unparsed_messages
+
+    msgs = messages(
+        spark,
+        event_message(0, None),
+        event_message(1, '{"order_id": "X", "items": ['),
+        event_message(2, "[1, 2]"),
+        event_message(3, event_value(None)),
+        event_message(4, event_value("B", last_updated="yesterday")),
+        event_message(5, event_value("C")),
+        event_message(6, event_value("D", order_timestamp=None)),
+    )
+    got = {r.offset: r.reason for r in unparsed_messages(msgs).collect()}
+    assert got == {0: "null_value", 1: "malformed_json", 2: "malformed_json", 3: "missing_order_id", 4: "bad_timestamp"}
