@@ -8,6 +8,7 @@ checkpoint directory, so that they live on shared storage and survive executor l
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -37,18 +38,19 @@ def build_session(master: str | None = None, app_name: str = "brasserie", conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder jobs write stored tables and checkpoints below.
 
-    This is the cluster's checkpoint folder (`spark.checkpoint.dir`); where none is set, the
-    session's warehouse folder, which a cluster also keeps on shared storage.
+    This is the cluster's checkpoint folder (`spark.checkpoint.dir`). Where none is set, a session
+    with a local master gets a new temporary folder, which then serves as its checkpoint folder; on
+    a cluster that would be lost with its machine, so there the setting is required.
     """
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        path = None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir")
+    context = spark.sparkContext
+    path = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="brasserie-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
+        path = context.getCheckpointDir()
     return path
 
 
