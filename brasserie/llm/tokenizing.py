@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 from brasserie.llm.text_arrays import slices, span_hashes
 
-SLICE_BYTES = 4 << 20
-MAX_PIECES = 1_500_000
+SLICE_BYTES = 2 << 20
+MAX_PIECES = 400_000
 _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xCC)])
 _PRINTABLE = np.isin(np.arange(256), range(0x21, 0x7F))
 _LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
