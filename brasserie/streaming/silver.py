@@ -1,8 +1,8 @@
 """Streaming maintenance of the silver layer from the bronze feeds.
 
 Each stream applies the same rules and change logic as the batch builders in
-`brasserie.plans.silver`, one micro-batch at a time, through `foreachBatch` folds into
-bucketed tables. There is no watermark: a late or out-of-order version is still applied,
+`brasserie.plans.silver`, one micro-batch at a time: `foreachBatch` appends the batch's valid rows to a
+table that is reduced when read. There is no watermark: a late or out-of-order version is still applied,
 and only a newer sequence (or a tie won by the tie rule) replaces a row.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,10 +19,12 @@ from brasserie.operators.orders import event_versions, historical_versions, pars
 from brasserie.operators.reviews import REVIEW_COLUMNS, fact_reviews
 from brasserie.plans import silver
 from brasserie.schemas import CUSTOMERS, MENU_ITEMS, RESTAURANTS
-from brasserie.streaming.tables import BucketedTable
+from brasserie.streaming.tables import VersionedTable
 
-ORDER_BASE = ["source", *silver.FACT_ORDER_COLUMNS, "_ingestion_timestamp"]
-ITEM_BASE = ["source", *silver.FACT_ITEM_COLUMNS, "_ingestion_timestamp"]
+# Microseconds before 1970: of equal versions the greatest row wins, which is then the one that came first.
+EARLINESS = "_earliness"
+ORDER_BASE = ["source", *silver.FACT_ORDER_COLUMNS, EARLINESS]
+ITEM_BASE = ["source", *silver.FACT_ITEM_COLUMNS, EARLINESS]
 
 REVIEW_FACT_COLUMNS = (
     *REVIEW_COLUMNS,
@@ -39,36 +41,40 @@ def order_versions_stream(extract_rows: DataFrame, messages: DataFrame) -> DataF
     return standardize(historical_versions(extract_rows).unionByName(event_versions(parse_order_events(messages))))
 
 
-def fact_orders_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
-    """Bucketed table holding the order fact and the feed each row came from."""
-    return BucketedTable(spark, path, ["order_id"], ORDER_BASE, silver.reduce_orders, buckets)
+def fact_orders_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Valid order versions and the feed each came from; read, the latest of every order."""
+    return VersionedTable(spark, path, ORDER_BASE, silver.reduce_orders)
 
 
-def fact_order_items_table(spark: SparkSession, path: str, buckets: int = 64) -> BucketedTable:
-    """Bucketed table holding the line fact and the feed each row came from."""
-    return BucketedTable(spark, path, ["order_id", "item_id"], ITEM_BASE, silver.reduce_lines, buckets)
+def fact_order_items_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Valid line versions and the feed each came from; read, the latest of every line."""
+    return VersionedTable(spark, path, ITEM_BASE, silver.reduce_lines)
 
 
-def dimension_table(spark: SparkSession, path: str, name: str, buckets: int = 16) -> BucketedTable:
+def dimension_table(spark: SparkSession, path: str, name: str) -> VersionedTable:
     """History table of one dimension: restaurants, customers or menu_items."""
     keys, schema = {
         "restaurants": (["restaurant_id"], RESTAURANTS),
         "customers": (["customer_id"], CUSTOMERS),
         "menu_items": (["restaurant_id", "item_id"], MENU_ITEMS),
     }[name]
-    return BucketedTable(spark, path, keys, schema.names, lambda rows: version_history(rows, keys), buckets)
+    return VersionedTable(spark, path, schema.names, lambda rows: version_history(rows, keys))
 
 
-def fold_orders(table: BucketedTable, versions: DataFrame, batch_id: int) -> list[int]:
-    """Fold one batch of order versions into the order fact; returns the replaced buckets."""
-    candidates = silver.order_candidates(versions).withColumn("_ingestion_timestamp", F.current_timestamp())
-    return table.fold(candidates, f"batch-{batch_id}")
+def _arrived_now() -> Column:
+    return -F.unix_micros(F.current_timestamp())
 
 
-def fold_lines(table: BucketedTable, versions: DataFrame, batch_id: int) -> list[int]:
-    """Fold one batch of order versions into the line fact; returns the replaced buckets."""
-    candidates = silver.line_candidates(versions).withColumn("_ingestion_timestamp", F.current_timestamp())
-    return table.fold(candidates, f"batch-{batch_id}")
+def fold_orders(table: VersionedTable, versions: DataFrame, batch_id: int) -> None:
+    """Add the valid orders of one batch of versions to the order fact."""
+    candidates = silver.order_candidates(versions).withColumn(EARLINESS, _arrived_now())
+    table.fold(candidates, f"batch-{batch_id}")
+
+
+def fold_lines(table: VersionedTable, versions: DataFrame, batch_id: int) -> None:
+    """Add the valid lines of one batch of order versions to the line fact."""
+    candidates = silver.line_candidates(versions).withColumn(EARLINESS, _arrived_now())
+    table.fold(candidates, f"batch-{batch_id}")
 
 
 def start_fold(
@@ -82,24 +88,24 @@ def start_fold(
     return writer.start()
 
 
-def start_fact_orders(versions: DataFrame, table: BucketedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_fact_orders(versions: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the order fact from a stream of order versions."""
     return start_fold(versions, lambda df, bid: fold_orders(table, df, bid), checkpoint, available_now)
 
 
-def start_fact_order_items(versions: DataFrame, table: BucketedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_fact_order_items(versions: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the line fact from a stream of order versions."""
     return start_fold(versions, lambda df, bid: fold_lines(table, df, bid), checkpoint, available_now)
 
 
-def start_dimension(changes: DataFrame, table: BucketedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_dimension(changes: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain one dimension history from a stream of extract rows."""
     return start_fold(changes, lambda df, bid: table.fold(df, f"batch-{bid}"), checkpoint, available_now)
 
 
-def fact_view(table: BucketedTable, columns) -> DataFrame:
-    """The stored fact without its bookkeeping columns."""
-    return table.read().select(*columns, "_ingestion_timestamp")
+def fact_view(table: VersionedTable, columns) -> DataFrame:
+    """The fact as a batch job returns it; a version keeps the time at which it first came."""
+    return table.read().select(*columns, F.timestamp_micros(-F.col(EARLINESS)).alias("_ingestion_timestamp"))
 
 
 def start_fact_reviews(

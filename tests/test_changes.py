@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from brasserie.operators.changes import change_feed, latest_by_key, version_history
 from brasserie.schemas import RESTAURANTS
 from brasserie.streaming.silver import dimension_table
-from brasserie.streaming.tables import BucketedTable
+from brasserie.streaming.tables import VersionedTable
 
 T0 = dt.datetime(2025, 1, 1)
 
@@ -23,7 +23,7 @@ def _rows(spark, rows):
 
 
 def test_late_version_is_spliced_into_history(spark, scratch):
-    table = dimension_table(spark, os.path.join(scratch, "dim"), "restaurants", buckets=4)
+    table = dimension_table(spark, os.path.join(scratch, "dim"), "restaurants")
     for i, minute in enumerate((1, 3, 2)):
         table.fold(_rows(spark, [_rest("R1", minute, name=f"v{minute}")]), f"b{i}")
     got = sorted((r.name, r["__START_AT"], r["__END_AT"]) for r in table.read().collect())
@@ -67,10 +67,10 @@ def test_any_batching_gives_the_batch_history_and_latest_state(spark, rows, cut,
     random.Random(seed).shuffle(data)
     batches = [data[:cut], data[cut:] + data[: cut // 2]]
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    hist = dimension_table(spark, os.path.join(base, "hist"), "restaurants", buckets=2)
-    latest = BucketedTable(
-        spark, os.path.join(base, "latest"), ["restaurant_id"], RESTAURANTS.names,
-        lambda df: latest_by_key(df.filter("last_updated IS NOT NULL"), ["restaurant_id"], ["last_updated"]), 2,
+    hist = dimension_table(spark, os.path.join(base, "hist"), "restaurants")
+    latest = VersionedTable(
+        spark, os.path.join(base, "latest"), RESTAURANTS.names,
+        lambda df: latest_by_key(df.filter("last_updated IS NOT NULL"), ["restaurant_id"], ["last_updated"]),
     )
     for i, b in enumerate(batches):
         if b:

@@ -9,7 +9,7 @@ from brasserie.operators.orders import order_versions
 from brasserie.plans import gold, silver
 from brasserie.sources.events import read_landed_messages
 from brasserie.sources.tables import stream_table
-from brasserie.streaming import refresh
+from brasserie.streaming import bronze_copies, refresh
 from brasserie.streaming import silver as stream_silver
 from brasserie.streaming.bronze import start_event_ingestion
 
@@ -21,7 +21,7 @@ def _run(query):
 
 def test_order_fact_stream_equals_batch_after_restart_and_replay(spark, scratch):
     land_h, land_e = os.path.join(scratch, "h"), os.path.join(scratch, "e")
-    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"), buckets=4)
+    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"))
     checkpoint = os.path.join(scratch, "cp")
     first = [extract_row("A", order_status="ready", last_updated="2025-03-07 12:05:00"), extract_row("B")]
     second = [extract_row("A", order_status="preparing", last_updated="2025-03-07 12:01:00")]
@@ -39,18 +39,18 @@ def test_order_fact_stream_equals_batch_after_restart_and_replay(spark, scratch)
     extracts(spark, *second).write.mode("append").parquet(land_h)
     messages(spark, *msgs).write.mode("append").parquet(land_e)
     _run(start())
-    batch_table = table.read().select(*silver.FACT_ORDER_COLUMNS).collect()
+    batch_table = stream_silver.fact_view(table, silver.FACT_ORDER_COLUMNS).drop("_ingestion_timestamp").collect()
     # the same batch folded again changes nothing
     v_all = order_versions(extracts(spark, *first, *second), messages(spark, *msgs, event_message(9, None)))
     stream_silver.fold_orders(table, v_all, 99)
-    again = table.read().select(*silver.FACT_ORDER_COLUMNS).collect()
+    again = stream_silver.fact_view(table, silver.FACT_ORDER_COLUMNS).drop("_ingestion_timestamp").collect()
     want = silver.fact_orders(v_all).select(*silver.FACT_ORDER_COLUMNS).collect()
     assert sorted(batch_table) == sorted(want) == sorted(again)
     assert {r.order_id: r.order_status for r in want} == {"A": "ready", "B": "delivered"}
 
 
 def test_moving_an_order_to_another_date_empties_the_old_date(spark, scratch):
-    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"), buckets=4)
+    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"))
     summary = os.path.join(scratch, "summary")
     v1 = order_versions(
         extracts(spark, extract_row("A", order_timestamp="2025-03-07 12:00:00"), extract_row("B", order_timestamp="2025-03-09 12:00:00")),
@@ -62,7 +62,7 @@ def test_moving_an_order_to_another_date_empties_the_old_date(spark, scratch):
     refresh.fold_orders_and_summary(spark, table, summary, v2, 1)
     got = {str(r.order_date): r.total_orders for r in refresh.read_summary(spark, summary).collect()}
     assert got == {"2025-03-08": 1, "2025-03-09": 1}
-    want = gold.sales_summary(table.read().select(*silver.FACT_ORDER_COLUMNS)).collect()
+    want = gold.sales_summary(stream_silver.fact_view(table, silver.FACT_ORDER_COLUMNS).drop("_ingestion_timestamp")).collect()
     assert sorted(refresh.read_summary(spark, summary).collect()) == sorted(want)
 
 
@@ -78,7 +78,7 @@ def test_bronze_ingestion_is_exactly_once_across_restarts(spark, scratch):
 
 
 def test_refresh_rewrites_only_the_touched_dates(spark, scratch):
-    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"), buckets=4)
+    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"))
     summary = os.path.join(scratch, "summary")
     v1 = order_versions(
         extracts(spark, extract_row("A", order_timestamp="2025-03-07 12:00:00"), extract_row("B", order_timestamp="2025-03-09 12:00:00")),
@@ -90,3 +90,43 @@ def test_refresh_rewrites_only_the_touched_dates(spark, scratch):
     newer = extract_row("A", order_timestamp="2025-03-07 12:00:00", order_status="delivered", last_updated="2025-03-07 13:00:00")
     refresh.fold_orders_and_summary(spark, table, summary, order_versions(extracts(spark, newer), messages(spark, event_message(9, None))), 1)
     assert sorted(os.listdir(untouched)) == before
+
+
+def _versions(spark, *rows):
+    return order_versions(extracts(spark, *rows), messages(spark, event_message(9, None)))
+
+
+def test_a_batch_that_comes_again_after_a_stop_changes_nothing(spark, scratch):
+    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"))
+    stream_silver.fold_orders(table, _versions(spark, extract_row("A"), extract_row("B")), 0)
+    before = sorted(stream_silver.fact_view(table, silver.FACT_ORDER_COLUMNS).collect())
+    files = sorted(os.listdir(os.path.join(scratch, "fact", "_batch=batch-0")))
+    stream_silver.fold_orders(table, _versions(spark, extract_row("A"), extract_row("B")), 0)
+    assert sorted(os.listdir(os.path.join(scratch, "fact", "_batch=batch-0"))) == files
+    # A stop while the batch's files were moved into place leaves no marker of success.
+    os.remove(os.path.join(scratch, "fact", "_batch=batch-0", "_SUCCESS"))
+    stream_silver.fold_orders(table, _versions(spark, extract_row("A"), extract_row("B")), 0)
+    assert sorted(stream_silver.fact_view(table, silver.FACT_ORDER_COLUMNS).collect()) == before
+    rewritten = table.rewrite(os.path.join(scratch, "fact-2"))
+    assert sorted(stream_silver.fact_view(rewritten, silver.FACT_ORDER_COLUMNS).collect()) == before
+
+
+def test_the_summary_is_right_when_a_run_stopped_between_fact_and_summary(spark, scratch):
+    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"))
+    summary = os.path.join(scratch, "summary")
+    nothing_valid = _versions(spark, extract_row("A", total_amount=None))
+    refresh.fold_orders_and_summary(spark, table, summary, nothing_valid, 0)
+    assert refresh.read_summary(spark, summary).count() == 0
+    refresh.fold_orders_and_summary(spark, table, summary, _versions(spark, extract_row("A", order_timestamp="2025-03-07 12:00:00")), 1)
+    moved = _versions(spark, extract_row("A", order_timestamp="2025-03-08 12:00:00", last_updated="2025-03-08 13:00:00"))
+    stream_silver.fold_orders(table, moved, 2)
+    refresh.fold_orders_and_summary(spark, table, summary, moved, 2)
+    assert [str(r.order_date) for r in refresh.read_summary(spark, summary).collect()] == ["2025-03-08"]
+
+
+def test_a_row_that_lands_late_with_an_old_stamp_reaches_the_keyed_copy(spark, scratch):
+    landed = {"historical_orders": os.path.join(scratch, "landing")}
+    for row in (extract_row("A", last_updated="2025-05-01 00:00:00"), extract_row("B", last_updated="2025-04-01 00:00:00")):
+        extracts(spark, row).write.mode("append").parquet(landed["historical_orders"])
+        bronze_copies.refresh_copies(spark, os.path.join(scratch, "bronze"), landed)
+    assert {r.order_id for r in bronze_copies.read_copy(spark, os.path.join(scratch, "bronze"), "historical_orders").collect()} == {"A", "B"}
