@@ -4,17 +4,23 @@ A corpus is dealt into chunks of some megabytes of text. Each chunk sends every
 holds once, sorted and packed, to the bucket that owns that range of hashes; the buckets send packed
 answers back. So a passage that a third of all documents share costs a bucket one entry per chunk,
 and nothing is broadcast or gathered on the driver.
+
+Every chunk writes to every bucket. Chunks therefore grow with the square root of the corpus (from 4
+MB to about 0.5 GB of text for 100 TB), which keeps the number of messages in proportion to it.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 MIN_CHUNKS = 48
+CHUNK_GROWTH = 40
 MESSAGE = "chunk int, bucket int, keys binary, numbers binary"
 
 
@@ -24,7 +30,7 @@ def dealt(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, int, int]:
     The cells are at least eight times as many as the texts have bytes.
     """
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    n = max(MIN_CHUNKS, -(-size // CHUNK_BYTES))
+    n = max(MIN_CHUNKS, math.ceil(size / max(CHUNK_BYTES, CHUNK_GROWTH * math.sqrt(size))))
     chunk = F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(n)).cast("int")
     return docs.withColumn("_chunk", chunk), n, min(64, max(32, int(size).bit_length() + 3))
 

@@ -1,0 +1,9 @@
+import os
+from pathlib import Path
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def tokenizer_file():
+    return lambda name: Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
