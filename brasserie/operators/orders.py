@@ -7,13 +7,15 @@ unreadable value becomes null and the validation rules decide what happens to th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from brasserie.functions.calendar import add_calendar
 from brasserie.functions.numbers import to_money
+from brasserie.operators import json_text
 from brasserie.operators.common import computed_once
-from brasserie.schemas import LINES, ORDER_EVENT
+from brasserie.schemas import EVENT_LINE, LINES, ORDER_EVENT
 
 HISTORICAL = "historical"
 EVENT = "event"
@@ -51,10 +53,27 @@ def parse_order_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     A null or malformed value gives ten nulls; unreadable times and wrong-typed fields are
     null; extra fields are ignored. Nothing is filtered. `keep` names envelope columns to carry.
     """
-    parsed = F.from_json(F.col("value").cast("string"), ORDER_EVENT)
-    # The generator parses each value once; without it the optimizer would split the parse into
-    # one pass over the text per field that a later filter reads.
-    return messages.select(*keep, F.inline(F.array(parsed)))
+    # Each value is parsed once, and each field read once, whatever later filters ask for.
+    own = list(keep)
+    parsed = computed_once(messages, own, {"_doc": json_text.document(F.col("value").cast("string"))})
+    split = computed_once(parsed, own, {"_fields": F.try_variant_get("_doc", "$", json_text.fields(ORDER_EVENT.names))})
+    return split.select(*own, *(_event_field(f).alias(f.name) for f in ORDER_EVENT))
+
+
+_JSON_TYPES = {"string": json_text.TEXT, "double": json_text.NUMBER, "int": json_text.WHOLE}
+
+
+def _event_field(f: StructField) -> Column:
+    """A field of an order event from the raw ones in `_fields`."""
+    raw, kind = F.col(f"_fields.{f.name}"), f.dataType.simpleString()
+    if kind == "timestamp":
+        return json_text.time(raw)
+    if f.name != "items":
+        return json_text.typed(raw, _JSON_TYPES[kind], kind)
+    types = {x.name: x.dataType.simpleString() for x in EVENT_LINE}
+    lines = F.try_variant_get(raw, "$", f"array<{json_text.fields(types)}>")
+    line = lambda x: F.struct(*(json_text.typed(x[name], _JSON_TYPES[t], t).alias(name) for name, t in types.items()))
+    return F.when(F.forall(lines, lambda x: x.isNotNull()), F.transform(lines, line))
 
 
 def _lines_to_money(items):
@@ -73,24 +92,19 @@ def _lines_to_money(items):
 
 def parse_items(text):
     """Parse the extract's JSON line list; null when unreadable or not a JSON list."""
-    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, LINES))
-
-
-def count_items(text):
-    """Number of lines in the extract's JSON line list without parsing the lines."""
-    return F.json_array_length(text)
+    return json_text.list_of(text, LINES.simpleString())
 
 
 def historical_versions(extract: DataFrame, with_lines: bool = True) -> DataFrame:
     """Extract rows as order versions with their line count and, if asked, parsed lines.
 
-    Order-level work needs only the count, which is read without parsing the lines.
+    The count is that of the parsed lines, null where these are null.
     """
     keep = [F.lit(HISTORICAL).alias("source"), *[c for c in ORDER_FIELDS if c != "total_amount"], "total_amount"]
-    items = F.col("items")
-    if not with_lines:
-        return extract.select(*keep, F.lit(None).cast(LINES).alias("items"), count_items(items).alias("items_count"))
-    return computed_once(extract, keep, {"items": parse_items(items), "items_count": count_items(items)})
+    if with_lines:
+        return computed_once(extract, keep, {"items": parse_items(F.col("items"))}).withColumn("items_count", F.size("items"))
+    count = F.size(json_text.list_of(F.col("items"), "array<struct<item_id: string>>"))
+    return extract.select(*keep, F.lit(None).cast(LINES).alias("items"), count.alias("items_count"))
 
 
 def event_versions(events: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brasserie.operators import json_text
 from brasserie.operators.common import computed_once
 from brasserie.operators.quality import REVIEW_RULES, expect_or_drop
 from brasserie.schemas import ANALYSIS, ANALYSIS_FIELDS, ISSUES
@@ -32,43 +33,21 @@ def with_prompt(reviews: DataFrame, text: str = "review_text") -> DataFrame:
     return reviews.withColumn("prompt", F.concat(F.lit(ANALYSIS_INSTRUCTION), F.col(text)))
 
 
-def _is_object(doc: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-
-
-def is_json_object(reply: Column) -> Column:
-    """True when the text is one JSON object (surrounding white space allowed)."""
-    return _is_object(F.try_parse_json(reply))
-
-
-def _typed_field(doc: Column, name: str, json_type: str, spark_type: str) -> Column:
-    """A field of a parsed JSON document, kept only when its JSON type is `json_type`."""
-    raw = F.try_variant_get(doc, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(raw) == json_type, F.try_variant_get(doc, f"$.{name}", spark_type))
-
-
 def analysis_of(doc: Column) -> Column:
     """The nine-field analysis of a parsed reply (a variant); null unless it is a JSON object.
 
     Each field takes its value only when its JSON type matches (a string for the sentiment
     and reasons, true or false for the flags); otherwise it is null.
     """
-    fields = []
-    for f in ANALYSIS.fields:
-        kind = f.dataType.typeName()
-        fields.append(_typed_field(doc, f.name, "BOOLEAN" if kind == "boolean" else "STRING", kind).alias(f.name))
-    return F.when(_is_object(doc), F.struct(*fields))
-
-
-def parse_analysis(reply: Column) -> Column:
-    """The analysis of reply text as one expression (parses the text once per field read;
-    `with_parsed_reply` then `analysis_of` parses it once per row)."""
-    return analysis_of(F.try_parse_json(reply))
+    kinds = {"boolean": json_text.FLAG, "string": json_text.TEXT}
+    raw = lambda f: F.try_variant_get(doc, f"$.{f.name}", "variant")
+    fields = [json_text.typed(raw(f), kinds[f.dataType.typeName()], f.dataType.typeName()).alias(f.name) for f in ANALYSIS]
+    return F.when(json_text.is_object(doc), F.struct(*fields))
 
 
 def with_parsed_reply(df: DataFrame, reply: str = "reply") -> DataFrame:
     """`df` plus `_doc`, its reply parsed into a variant exactly once per row."""
-    return computed_once(df, df.columns, {"_doc": F.try_parse_json(F.col(reply))})
+    return computed_once(df, df.columns, {"_doc": json_text.document(F.col(reply))})
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -77,7 +56,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return parsed.select(
         "review_id",
         "review_last_updated",
-        _is_object(F.col("_doc")).alias("parsed"),
+        json_text.is_object(F.col("_doc")).alias("parsed"),
         analysis_of(F.col("_doc")).alias("_a"),
     ).select("review_id", "review_last_updated", "parsed", *[F.col(f"_a.{f}").alias(f) for f in ANALYSIS_FIELDS])
 

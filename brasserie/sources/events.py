@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasserie.functions.numbers import to_money
+from brasserie.operators import json_text
+from brasserie.operators.common import computed_once
 from brasserie.operators.orders import parse_items, parse_order_events
-from brasserie.schemas import HISTORICAL_ORDERS, ORDER_EVENT, ORDER_EVENTS
+from brasserie.schemas import HISTORICAL_ORDERS, ORDER_EVENTS
 
 # Micro-batch cap of the event ingestion.
 MAX_MESSAGES_PER_BATCH = 50000
@@ -51,35 +53,28 @@ def bronze_orders(messages: DataFrame) -> DataFrame:
     return parse_order_events(messages)
 
 
-def _present_but_unreadable(value: Column, field: str, parsed: Column) -> Column:
-    raw = F.get_json_object(value, f"$.{field}")
-    return raw.isNotNull() & parsed.isNull()
-
-
 def unparsed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be read as an order, with the first reason that applies.
 
     Reasons, in order: null_value, malformed_json (not one JSON object), missing_order_id,
     bad_timestamp (order_timestamp or last_updated present but not an ISO-8601 time).
     """
-    text = F.col("value").cast("string")
-    parsed = F.from_json(text, ORDER_EVENT)
-    is_object = F.json_object_keys(text).isNotNull()
-    d = messages.select("topic", "partition", "offset", text.alias("value_text"), is_object.alias("_obj"), parsed.alias("_e"))
-    bad_time = _present_but_unreadable(F.col("value_text"), "order_timestamp", F.col("_e.order_timestamp")) | _present_but_unreadable(
-        F.col("value_text"), "last_updated", F.col("_e.last_updated")
-    )
+    own = ["topic", "partition", "offset", F.col("value").cast("string").alias("value_text")]
+    parsed = computed_once(messages, own, {"_doc": json_text.document(F.col("value").cast("string"))})
+
+    field = lambda name: F.try_variant_get("_doc", f"$.{name}", "variant")
+
+    def bad_time(name: str) -> Column:
+        return field(name).isNotNull() & (F.schema_of_variant(field(name)) != "VOID") & json_text.time(field(name)).isNull()
+
     reason = (
         F.when(F.col("value_text").isNull(), "null_value")
-        .when(~F.col("_obj"), "malformed_json")
-        .when(F.col("_e.order_id").isNull(), "missing_order_id")
-        .when(bad_time, "bad_timestamp")
-    )
-    return (
-        d.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("topic", "partition", "offset", "reason", "value_text")
+        .when(~json_text.is_object(F.col("_doc")), "malformed_json")
+        .when(json_text.typed(field("order_id"), json_text.TEXT, "string").isNull(), "missing_order_id")
+        .when(bad_time("order_timestamp") | bad_time("last_updated"), "bad_timestamp")
     )
+    found = computed_once(parsed, ["topic", "partition", "offset", "value_text"], {"reason": reason})
+    return found.where("reason IS NOT NULL").select("topic", "partition", "offset", "reason", "value_text")
 
 
 def conform_to_extract(messages: DataFrame) -> DataFrame:
@@ -97,7 +92,7 @@ def conform_to_extract(messages: DataFrame) -> DataFrame:
             to_money(x["subtotal"]).alias("subtotal"),
         ),
     )
-    out = e.withColumns({"items": F.to_json(lines), "total_amount": to_money(F.col("total_amount"))})
+    out = e.withColumns({"items": F.to_json(lines, {"ignoreNullFields": "false"}), "total_amount": to_money(F.col("total_amount"))})
     return out.select(*[F.col(f.name).cast(f.dataType) for f in HISTORICAL_ORDERS.fields])
 
 
