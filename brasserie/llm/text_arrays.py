@@ -60,6 +60,7 @@ def slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) ->
             yield Slice(first + at, data[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
             at = to
         first += len(chunk)
+    pa.default_memory_pool().release_unused()  # what earlier batches needed would stay with the worker
 
 
 def mix(x: np.ndarray) -> np.ndarray:

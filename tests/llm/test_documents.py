@@ -73,7 +73,7 @@ def test_quality_counts_and_host_verdicts(spark):
     line = "these are eight quite different plain english words"
     texts = [line + " and some more of them that nobody has ever seen before today", f"{line} {line} {line}", "$$ a#b\nsame line\nsame line\n\n \n", None]
     rows = [(i, t, None, "good", None) for i, t in enumerate(texts)] + [(10 + i, texts[0] if i % 20 == 0 else "bad", None, "bad", None) for i in range(60)]
-    rows += [(100 + i, texts[0], None, f"h{i % 9}", None) for i in range(90)]
+    rows += [(100 + i, texts[0], None, f"h{i % 9}" if i % 10 else "good", None) for i in range(90)]
     got = {r.doc_id: r for r in host_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert (got[1].n_words, got[1].n_repeat_words, got[1].base_failed) == (24, 24, True)
     assert (got[2].n_symbols, got[2].n_dup_lines, got[2].word_chars) == (3, 1, 21)
