@@ -113,6 +113,7 @@ def cut(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", text
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
                 at += n
+        encoder(definition).forget()
 
     named = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     return named.mapInArrow(pieces, f"doc_id {docs.schema[key].dataType.simpleString()}, piece int, start long, length long, ids binary")

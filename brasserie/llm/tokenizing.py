@@ -1,6 +1,6 @@
 """Token ids of whole text columns, by a tokenizer file of the `tokenizers` library.
 
-Most words of a corpus come up again and again, so each is encoded once per worker process. Texts
+Most words of a corpus come up again and again, so each is encoded once per task. Texts
 are cut before a space that a visible character follows, around a line feed between two of them, and
 between a letter and a punctuation mark. The pre-tokenizers of byte-level and of word-end BPE files
 always start a new word there, whatever stands before or after, so the ids of the pieces put together
@@ -70,6 +70,7 @@ class Encoder:
         return [x.id for x in self.tokenizer.model.tokenize(space + word)]
 
     def forget(self) -> None:
+        """Drop all pieces; a task does so at its end, since worker processes live on."""
         self.known: dict[int, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)

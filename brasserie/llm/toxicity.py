@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from brasserie.llm.text_arrays import slices, span_hashes, tokens
 
-SAMPLE = 20_000
+SAMPLE = 8_000
 FEATURES = 1024
 MIN_DEVIATIONS = 4.5
 PENALTY = 1e-4
 FOLDS = 3
 STEPS = 150
-_BITS = 22
+_BITS = 20
 _PREFIX_BYTES = 4
 _NO_LETTER = (np.arange(256) < 0x80) & ~np.isin(np.arange(256) | 32, range(97, 123))
 
