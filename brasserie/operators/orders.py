@@ -90,9 +90,9 @@ def _lines_to_money(items):
     )
 
 
-def parse_items(text):
+def parse_items(text: Column | str) -> Column:
     """Parse the extract's JSON line list; null when unreadable or not a JSON list."""
-    return json_text.list_of(text, LINES.simpleString())
+    return json_text.list_of(F.col(text) if isinstance(text, str) else text, LINES.simpleString())
 
 
 def historical_versions(extract: DataFrame, with_lines: bool = True) -> DataFrame:
