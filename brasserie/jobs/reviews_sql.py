@@ -88,14 +88,11 @@ def _mask(value: str, salt: str) -> str:
 
 def mask_customers_sql(salt: str) -> str:
     """The masked customer extract under `salt`."""
-    local = "regexp_extract(email, '^(.*)@[^@]*$', 1)"
     domain = "string_split(email, '@')[-1]"
+    local = f"email[1:length(email) - length({domain}) - 1]"
     email = f"CASE WHEN contains(email, '@') THEN {_mask(local, salt)} || '@' || {domain} ELSE {_mask('email', salt)} END"
     return f"""
 SELECT customer_id, {_mask('name', salt)} AS name, {email} AS email, {_mask('phone', salt)} AS phone, city, join_date,
        timezone('UTC', last_updated) AS last_updated
 FROM customers
 """
-
-# The masked customer extract under the default salt of the masking job.
-MASK_CUSTOMER_PII = mask_customers_sql("brasserie-share")

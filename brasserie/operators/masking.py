@@ -25,8 +25,8 @@ def mask_value(value: Column, salt: str) -> Column:
 
 def mask_email(value: Column, salt: str) -> Column:
     """Mask the part before the last '@' and keep the domain; a value without '@' is masked whole."""
-    local_part = F.regexp_extract(value, r"^(.*)@[^@]*$", 1)
     domain = F.substring_index(value, "@", -1)
+    local_part = F.substring(value, F.lit(1), F.char_length(value) - F.char_length(domain) - 1)
     has_at = F.locate("@", value) > 0
     return F.when(has_at, F.concat(mask_value(local_part, salt), F.lit("@"), domain)).otherwise(mask_value(value, salt))
 
