@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brasserie.jobs.inputs import Inputs
-from brasserie.operators.changes import change_feed, changed_since, latest_by_key, snapshot_at
+from brasserie.operators.changes import change_feed, changed_since, current_rows, latest_by_key, snapshot_at
+from brasserie.plans.silver import dim_menu_items
 from brasserie.sources.extracts import incremental_extract as extract_increment
 
 UTC = dt.timezone.utc
@@ -44,12 +45,20 @@ def customer_change_feed(
     return change_feed(b, a, ["customer_id"], CUSTOMER_FIELDS)
 
 
-def amend(current: DataFrame, where, assignments: dict, now: dt.datetime) -> DataFrame:
-    """Change rows for an update: rows matching `where`, with `assignments` applied and the
-    sequence column set to `now`. Feed the result to a history or keyed copy as new versions."""
-    return current.filter(F.coalesce(where, F.lit(False))).withColumns(
-        {**assignments, "last_updated": F.lit(now).cast("timestamp")}
-    )
+def amend(current: DataFrame, where, assignments: dict, now: dt.datetime, inserts: DataFrame | None = None) -> DataFrame:
+    """Change rows for an update: rows matching `where`, with `assignments` applied, and the rows of
+    `inserts`, all with the sequence column set to `now`. Feed the result to a history or keyed copy
+    as new versions."""
+    changed = current.filter(F.coalesce(where, F.lit(False))).withColumns(assignments)
+    if inserts is not None:
+        changed = changed.unionByName(inserts)
+    return changed.withColumn("last_updated", F.lit(now).cast("timestamp"))
+
+
+def raised_price(increase_pct: float) -> Column:
+    """The price plus a percentage, half up to cents; null if it no longer fits."""
+    factor = F.lit(1 + increase_pct / 100).cast("decimal(10,4)")
+    return F.round(F.col("price") * factor, 2).try_cast("decimal(10,2)")
 
 
 def menu_price_amendment(
@@ -60,9 +69,20 @@ def menu_price_amendment(
     current = latest_by_key(
         menu.filter(F.col("last_updated").isNotNull()), ["restaurant_id", "item_id"], [F.col("last_updated"), F.col("price")]
     )
-    factor = F.lit(1 + increase_pct / 100).cast("decimal(10,4)")
-    new_price = F.round(F.col("price") * factor, 2).try_cast("decimal(10,2)")
-    return amend(current, F.col("category") == F.lit(category), {"price": new_price}, now)
+    return amend(current, F.col("category") == F.lit(category), {"price": raised_price(increase_pct)}, now)
+
+
+def menu_history_with_changes(
+    menu: DataFrame, new_dishes: DataFrame, category: str = "Beverage", increase_pct: float = 5, now: dt.datetime = AMEND_NOW
+) -> DataFrame:
+    """The menu history after raising the prices of one category and adding dishes.
+
+    A new dish that the restaurant's menu already has is left out.
+    """
+    current = current_rows(dim_menu_items(menu)).select(*menu.columns)
+    added = new_dishes.join(menu, ["restaurant_id", "item_id"], "left_anti")
+    changes = amend(current, F.col("category") == F.lit(category), {"price": raised_price(increase_pct)}, now, added)
+    return dim_menu_items(menu.unionByName(changes))
 
 
 def incremental_extract(spark: SparkSession, data_dir: str, since: dt.datetime = EXTRACT_SINCE) -> DataFrame:

@@ -3,7 +3,14 @@
 from __future__ import annotations
 
 from brasserie.jobs.reviews_sql import REPLIES_CTE
-from brasserie.jobs.silver_sql import DIM_MENU_ITEMS_CTE, DIM_RESTAURANTS_CTE, ORDER_VERSIONS_CTE, mean_half_up_sql
+from brasserie.jobs.silver_sql import (
+    DIM_CUSTOMERS_CTE,
+    DIM_MENU_ITEMS_CTE,
+    DIM_RESTAURANTS_CTE,
+    ORDER_VERSIONS_CTE,
+    UNIFIED_ORDER_VERSIONS,
+    mean_half_up_sql,
+)
 
 _CHART = "order_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'"
 _KPI = "order_date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'"
@@ -195,3 +202,50 @@ SELECT order_id,
   END AS dishes
 FROM n
 """
+
+RESTAURANT_CITY = (
+    "WITH" + DIM_RESTAURANTS_CTE + """,
+now AS (SELECT * FROM dim_restaurants WHERE __END_AT IS NULL)
+SELECT restaurant_id, name AS restaurant_name, city FROM now
+WHERE name = (SELECT name FROM now ORDER BY restaurant_id LIMIT 1)
+"""
+)
+
+
+def _valid(dim: str) -> str:
+    return f"{dim}.__START_AT <= l.order_timestamp AND ({dim}.__END_AT IS NULL OR {dim}.__END_AT > l.order_timestamp)"
+
+
+ORDER_LINES_AS_SOLD = (
+    "WITH" + ",".join([ORDER_VERSIONS_CTE, DIM_RESTAURANTS_CTE, DIM_CUSTOMERS_CTE, DIM_MENU_ITEMS_CTE]) + f"""
+SELECT l.order_id, l.item_id, l.order_timestamp, l.restaurant_id, r.name AS restaurant_name, o.customer_id, c.city AS customer_city,
+       m.category, m.price AS list_price, l.unit_price, l.quantity, l.subtotal
+FROM fact_order_items l JOIN fact_orders o ON l.order_id = o.order_id
+LEFT JOIN dim_restaurants r ON r.restaurant_id = l.restaurant_id AND {_valid('r')}
+LEFT JOIN dim_customers c ON c.customer_id = o.customer_id AND {_valid('c')}
+LEFT JOIN dim_menu_items m ON m.restaurant_id = l.restaurant_id AND m.item_id = l.item_id AND {_valid('m')}
+"""
+)
+
+_STATUSES = ("received", "preparing", "ready", "delivered", "completed")
+ORDER_LIFECYCLE = f"""
+WITH v AS ({UNIFIED_ORDER_VERSIONS}),
+o AS (
+  SELECT order_id, min(restaurant_id) AS restaurant_id, min(order_timestamp) AS ordered_at,
+         {', '.join(f"min(last_updated) FILTER (lower(order_status) = '{s}') AS {s}_at" for s in _STATUSES)}
+  FROM v WHERE order_id IS NOT NULL AND last_updated IS NOT NULL GROUP BY order_id
+)
+SELECT *, (epoch_us(least(delivered_at, completed_at)) - epoch_us(ordered_at)) / 60e6 AS minutes_to_finish FROM o
+"""
+
+CUSTOMER_COHORTS = (
+    "WITH" + ORDER_VERSIONS_CTE + """,
+firsts AS (SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort_month FROM fact_orders GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT f.cohort_month, date_diff('month', f.cohort_month, o.order_date)::INTEGER AS months_since,
+       count(DISTINCT o.customer_id) AS active_customers, any_value(s.cohort_size) AS cohort_size,
+       count(DISTINCT o.customer_id) / any_value(s.cohort_size) AS retention, CAST(sum(o.total_amount) AS DECIMAL(20,2)) AS revenue
+FROM fact_orders o JOIN firsts f ON o.customer_id = f.customer_id JOIN sizes s ON s.cohort_month = f.cohort_month
+GROUP BY 1, 2
+"""
+)

@@ -8,7 +8,8 @@ costs one row per task, not one task holding all of its rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,6 +66,20 @@ def current_rows(history: DataFrame) -> DataFrame:
     return history.filter(F.col(END).isNull())
 
 
+def with_version_at(df: DataFrame, history: DataFrame, keys: Sequence[str], at: str, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns of the version that a type 2 history had of the row's key at the time in `at`.
+
+    `columns` maps names of the history to names in the result. Versions never overlap, so every row
+    stays single; where none was valid, the columns are null.
+    """
+    version = history.select(
+        *[F.col(k).alias(f"_{k}") for k in keys], F.col(START).alias("_from"), F.col(END).alias("_to"), *[F.col(c).alias(n) for c, n in columns.items()]
+    )
+    same = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_{k}") for k in keys])
+    valid = (F.col("_from") <= F.col(at)) & (F.col("_to").isNull() | (F.col("_to") > F.col(at)))
+    return df.join(version, same & valid, "left").drop("_from", "_to", *[f"_{k}" for k in keys])
+
+
 def snapshot_at(df: DataFrame, keys: Sequence[str], sequence: str, as_of, order_by: Sequence[Column | str] = ()) -> DataFrame:
     """Latest version per key among rows whose sequence is at or before `as_of`."""
     cut = df.filter(F.col(sequence) <= F.lit(as_of))
@@ -72,10 +87,11 @@ def snapshot_at(df: DataFrame, keys: Sequence[str], sequence: str, as_of, order_
 
 
 def changed_since(df: DataFrame, keys: Sequence[str], sequence: str, since) -> DataFrame:
-    """Latest version of every key that has a version strictly after `since`."""
-    touched = df.filter(F.col(sequence) > F.lit(since)).select(*keys).distinct()
-    latest = latest_by_key(df.filter(F.col(sequence).isNotNull()), keys, [F.col(sequence)])
-    return latest.join(touched, list(keys), "left_semi")
+    """Latest version of every key that has a version strictly after `since`.
+
+    That version is itself after `since`, so older rows need not be read.
+    """
+    return latest_by_key(df.filter(F.col(sequence) > F.lit(since)), keys, [F.col(sequence)])
 
 
 def change_feed(before: DataFrame, after: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:

@@ -100,9 +100,20 @@ def peak_hours_grid(fact_orders: DataFrame, start: dt.date, end: dt.date) -> Dat
     )
 
 
-def restaurant_city(scorecard: DataFrame, restaurant_name: str) -> DataFrame:
-    """City of the restaurants currently bearing a name, from the review scorecard."""
-    return scorecard.filter(F.col("restaurant_name") == F.lit(restaurant_name)).select("restaurant_id", "city")
+def restaurants_named(dim_restaurants: DataFrame, restaurant_name: str | None = None) -> DataFrame:
+    """Open rows of the restaurants that bear a name (exact match).
+
+    Without a name, the name of the open row with the least restaurant_id is used.
+    """
+    current = current_rows(dim_restaurants)
+    if restaurant_name is None:
+        return current.join(current.agg(F.min_by("name", "restaurant_id").alias("name")), "name", "left_semi")
+    return current.filter(F.col("name") == F.lit(restaurant_name))
+
+
+def restaurant_city(dim_restaurants: DataFrame, restaurant_name: str | None = None) -> DataFrame:
+    """City of every restaurant that now bears the chosen name."""
+    return restaurants_named(dim_restaurants, restaurant_name).select("restaurant_id", F.col("name").alias("restaurant_name"), "city")
 
 
 def revenue_by_order_type(fact_orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -116,12 +127,15 @@ def revenue_by_order_type(fact_orders: DataFrame, start: dt.date, end: dt.date)
 def revenue_by_category(
     fact_order_items: DataFrame, fact_orders: DataFrame, dim_menu_items: DataFrame, start: dt.date, end: dt.date
 ) -> DataFrame:
-    """Line revenue and units by the open menu row's category for the line's restaurant and item."""
+    """Line revenue and units by the open menu row's category for the line's restaurant and item.
+
+    Lines are summed per restaurant and item first, so the join sees one row for each.
+    """
     lines = in_date_range(accepted_lines(fact_order_items, fact_orders), start, end)
     menu = current_rows(dim_menu_items).select("restaurant_id", "item_id", "category")
-    j = lines.join(menu, ["restaurant_id", "item_id"], "left")
-    return j.groupBy("category").agg(
-        F.sum("subtotal").cast("decimal(20,2)").alias("revenue"), F.sum("quantity").cast("bigint").alias("units")
+    sold = lines.groupBy("restaurant_id", "item_id").agg(F.sum("subtotal").alias("revenue"), F.sum("quantity").alias("units"))
+    return sold.join(menu, ["restaurant_id", "item_id"], "left").groupBy("category").agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"), F.sum("units").cast("bigint").alias("units")
     )
 
 
@@ -188,16 +202,8 @@ def recent_reviews(fact_reviews: DataFrame, sentiment: str = "negative", k: int
 
 
 def reviews_for_restaurant(fact_reviews: DataFrame, dim_restaurants: DataFrame, restaurant_name: str | None = None) -> DataFrame:
-    """Accepted reviews of every restaurant whose open row bears the chosen name (exact match).
-
-    Without a name, the name of the open row with the least restaurant_id is used.
-    """
-    current = current_rows(dim_restaurants)
-    if restaurant_name is None:
-        first = current.agg(F.min_by("name", "restaurant_id").alias("name"))
-        chosen = current.join(first, "name", "left_semi")
-    else:
-        chosen = current.filter(F.col("name") == F.lit(restaurant_name))
+    """Accepted reviews of every restaurant that now bears the chosen name."""
+    chosen = restaurants_named(dim_restaurants, restaurant_name)
     return fact_reviews.join(chosen.select("restaurant_id"), "restaurant_id", "left_semi").select(
         "review_id", "restaurant_id", "rating", "sentiment", "review_timestamp"
     )

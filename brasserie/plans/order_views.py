@@ -1,14 +1,17 @@
-"""Order-level views: nested lines, review-request sample, dish lists and the price list."""
+"""Order-level views: nested lines, lines as sold, life cycles, cohorts, samples, dish lists and the price list."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasserie.functions.numbers import mean_half_up
-from brasserie.operators.changes import current_rows, latest_by_key
+from brasserie.operators.changes import current_rows, latest_by_key, with_version_at
 from brasserie.operators.orders import parse_items
 
+# Statuses of an order, from its arrival to its end.
+STATUSES = ("received", "preparing", "ready", "delivered", "completed")
+
 
 def nest_order_lines(fact_order_items: DataFrame) -> DataFrame:
     """One row per order: its lines sorted by item_id, their count and their subtotal sum.
@@ -94,3 +97,46 @@ def price_list(dim_restaurants: DataFrame, dim_menu_items: DataFrame) -> DataFra
         "price_factor",
         F.round(F.col("base_price") * F.col("price_factor"), 2).cast("decimal(10,2)").alias("price"),
     )
+
+
+def lines_as_sold(
+    fact_order_items: DataFrame, fact_orders: DataFrame, dim_restaurants: DataFrame, dim_customers: DataFrame, dim_menu_items: DataFrame
+) -> DataFrame:
+    """Lines of accepted orders with restaurant, customer and menu data as they were at the time of the order."""
+    lines = fact_order_items.join(fact_orders.select("order_id", "customer_id"), "order_id")
+    lines = with_version_at(lines, dim_restaurants, ["restaurant_id"], "order_timestamp", {"name": "restaurant_name"})
+    lines = with_version_at(lines, dim_customers, ["customer_id"], "order_timestamp", {"city": "customer_city"})
+    menu = {"category": "category", "price": "list_price"}
+    return with_version_at(lines, dim_menu_items, ["restaurant_id", "item_id"], "order_timestamp", menu).select(
+        "order_id", "item_id", "order_timestamp", "restaurant_id", "restaurant_name", "customer_id", "customer_city", "category",
+        "list_price", "unit_price", "quantity", "subtotal",
+    )
+
+
+def order_lifecycle(versions: DataFrame) -> DataFrame:
+    """When each order first showed each status, and the minutes from its placing to its end."""
+    reached = [F.min(F.when(F.lower("order_status") == s, F.col("last_updated"))).alias(f"{s}_at") for s in STATUSES]
+    orders = versions.where("order_id IS NOT NULL AND last_updated IS NOT NULL").groupBy("order_id").agg(
+        F.min("restaurant_id").alias("restaurant_id"), F.min("order_timestamp").alias("ordered_at"), *reached
+    )
+    took = F.unix_micros(F.least("delivered_at", "completed_at")) - F.unix_micros("ordered_at")
+    return orders.withColumn("minutes_to_finish", took / 60e6)
+
+
+def customer_cohorts(fact_orders: DataFrame) -> DataFrame:
+    """Active customers, retention and revenue by month of first order and months since.
+
+    Orders are summed per customer and month first, so no window holds more than a customer's months.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    monthly = fact_orders.groupBy("customer_id", month).agg(F.sum("total_amount").alias("spent"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cohorts = monthly.withColumn("cohort_month", first).groupBy("cohort_month", since).agg(
+        F.count("*").alias("active_customers"), F.sum("spent").cast("decimal(20,2)").alias("revenue")
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    sized = cohorts.withColumn("cohort_size", size)
+    return sized.select(
+        "cohort_month", "months_since", "active_customers", "cohort_size", (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue"
+    )
