@@ -126,3 +126,24 @@ def menu_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
     restaurant's price factor."""
     inp = Inputs(spark, data_dir)
     return order_views.price_list(inp.dim_restaurants, inp.dim_menu_items)
+
+
+def restaurant_city(spark: SparkSession, data_dir: str, restaurant_name: str | None = None) -> DataFrame:
+    """City of the restaurants that now bear a chosen name, shown beside their reviews."""
+    return D.restaurant_city(Inputs(spark, data_dir).dim_restaurants, restaurant_name)
+
+
+def order_lines_as_sold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with the restaurant name, customer city, category and list price of the time."""
+    inp = Inputs(spark, data_dir)
+    return order_views.lines_as_sold(inp.fact_order_items, inp.fact_orders, inp.dim_restaurants, inp.dim_customers, inp.dim_menu_items)
+
+
+def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every order reached each status, from all its versions, to find slow kitchens."""
+    return order_views.order_lifecycle(Inputs(spark, data_dir).order_headers)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer retention and revenue by month of first order."""
+    return order_views.customer_cohorts(Inputs(spark, data_dir).fact_orders)

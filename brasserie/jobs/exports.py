@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import posixpath
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,17 +12,14 @@ from brasserie.jobs.inputs import Inputs
 from brasserie.operators.exports import compact, file_count_and_bytes, read_csv, write_csv
 from brasserie.operators.masking import mask_columns
 from brasserie.schemas import HISTORICAL_ORDERS
-from brasserie.session import table_path
-from brasserie.sources.store import save
+from brasserie.session import run_path
 
-# Salt of the customer masks; deployments pass their own secret.
-DEFAULT_MASK_SALT = "brasserie-share"
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the order extract as headed CSV in event-time order and return it as read back."""
-    path = table_path(spark, "exports", "historical_orders_csv")
+    path = run_path(spark, "exports", "historical_orders_csv")
     write_csv(Inputs(spark, data_dir).raw("historical_orders"), path, order_by=("order_timestamp", "order_id"))
     return read_csv(spark, path, HISTORICAL_ORDERS)
 
@@ -30,9 +29,13 @@ def import_orders_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     return read_csv(spark, csv_path, HISTORICAL_ORDERS)
 
 
-def mask_customer_pii(spark: SparkSession, data_dir: str, salt: str = DEFAULT_MASK_SALT) -> DataFrame:
-    """The customer extract with names, emails (before the domain) and phones masked for sharing."""
-    return mask_columns(Inputs(spark, data_dir).raw("customers"), salt)
+def mask_customer_pii(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
+    """The customer extract with names, emails (before the domain) and phones masked for sharing.
+
+    Whoever knows the salt can find a phone number by trying them all, so keep it secret. Without
+    one, a new random salt is used and forgotten; masks then match within the result only.
+    """
+    return mask_columns(Inputs(spark, data_dir).raw("customers"), salt or secrets.token_hex(16))
 
 
 def compact_table(spark: SparkSession, source: str, target: str, cluster_by: tuple[str, ...]) -> DataFrame:
@@ -44,13 +47,8 @@ def compact_table(spark: SparkSession, source: str, target: str, cluster_by: tup
 
 
 def compact_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the order fact as written by a streaming or many-task job, then compact it by
-    order_date and restaurant_id into fewer files."""
-    source = table_path(spark, "silver", "fact_orders_landed")
+    """The stored order fact, rewritten by order_date and restaurant_id into fewer files."""
     fact = Inputs(spark, data_dir).fact_orders
-    save(fact.repartition(16), source)
-    out = compact_table(spark, source, table_path(spark, "silver", "fact_orders_compacted"), ("order_date", "restaurant_id"))
+    source = posixpath.dirname(fact.inputFiles()[0])
+    out = compact_table(spark, source, run_path(spark, "silver", "fact_orders_compacted"), ("order_date", "restaurant_id"))
     return out.select("order_id", "order_date", "restaurant_id", "customer_id", "total_amount", "order_status", "last_updated")
-
-
-

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from brasserie.operators.orders import order_versions
 from brasserie.operators.reviews import fact_reviews
 from brasserie.plans import silver
-from brasserie.sources.tables import read_table
+from brasserie.session import path_exists, run_path, shared_dir
+from brasserie.sources.store import save
+from brasserie.sources.tables import files_digest, read_table, table_location
+
+# Where this process has stored silver tables: by shared folder, table, and the input files it was built from.
+_STORED: dict[tuple[str, str, str], str] = {}
 
 
 class Inputs:
-    """Lazily built DataFrames over one data folder; nothing runs until an action.
+    """DataFrames over one data folder.
+
+    Inputs are read lazily. A silver table is built and stored at its first use, and read from there
+    until an input file of it changes, so that gold and dashboard jobs never repeat the parsing.
 
     Calendar columns and date filters are defined in UTC, so the session zone is pinned to UTC.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, now=None):
+    def __init__(self, spark: SparkSession, data_dir: str):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.data_dir = data_dir
-        self.now = now
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -30,6 +38,15 @@ class Inputs:
             self._raw[name] = read_table(self.spark, self.data_dir, name)
         return self._raw[name]
 
+    def _stored(self, name: str, sources: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+        files = files_digest(self.spark, [table_location(self.data_dir, s) for s in sources])
+        key = (shared_dir(self.spark), name, files)
+        if key not in _STORED or not path_exists(self.spark, _STORED[key]):
+            path = run_path(self.spark, "silver", name)
+            save(build(), path)
+            _STORED[key] = path
+        return self.spark.read.parquet(_STORED[key])
+
     @cached_property
     def versions(self) -> DataFrame:
         return order_versions(self.raw("historical_orders"), self.raw("order_events"))
@@ -41,24 +58,24 @@ class Inputs:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return silver.fact_orders(self.order_headers, self.now)
+        return self._stored("fact_orders", ("historical_orders", "order_events"), lambda: silver.fact_orders(self.order_headers))
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return silver.fact_order_items(self.versions, self.now)
+        return self._stored("fact_order_items", ("historical_orders", "order_events"), lambda: silver.fact_order_items(self.versions))
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
-        return fact_reviews(self.raw("reviews"), self.raw("review_replies"))
+        return self._stored("fact_reviews", ("reviews", "review_replies"), lambda: fact_reviews(self.raw("reviews"), self.raw("review_replies")))
 
     @cached_property
     def dim_restaurants(self) -> DataFrame:
-        return silver.dim_restaurants(self.raw("restaurants"))
+        return self._stored("dim_restaurants", ("restaurants",), lambda: silver.dim_restaurants(self.raw("restaurants")))
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return silver.dim_customers(self.raw("customers"))
+        return self._stored("dim_customers", ("customers",), lambda: silver.dim_customers(self.raw("customers")))
 
     @cached_property
     def dim_menu_items(self) -> DataFrame:
-        return silver.dim_menu_items(self.raw("menu_items"))
+        return self._stored("dim_menu_items", ("menu_items",), lambda: silver.dim_menu_items(self.raw("menu_items")))

@@ -64,7 +64,7 @@ def rejected_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Build and store the order fact; per-rule drop counts are stored beside it."""
-    inp = Inputs(spark, data_dir, now)
+    inp = Inputs(spark, data_dir)
     checked, obs = observe_rules(inp.order_headers, ORDER_RULES, "order_rules")
     out = save_table(spark, silver.fact_orders(checked, now), "silver", "fact_orders")
     _store_rule_counts(spark, obs, ORDER_RULES, "fact_orders")
@@ -73,7 +73,7 @@ def fact_orders(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 def fact_order_items(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Build and store the order-line fact; per-rule drop counts are stored beside it."""
-    inp = Inputs(spark, data_dir, now)
+    inp = Inputs(spark, data_dir)
     lines, obs = observe_rules(explode_lines(inp.versions), ITEM_RULES, "item_rules")
     built = silver.reduce_lines(expect_or_drop(lines, ITEM_RULES)).select(
         *silver.FACT_ITEM_COLUMNS, silver.ingestion_time(now).alias("_ingestion_timestamp")
@@ -85,14 +85,14 @@ def fact_order_items(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 def dim_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant history with validity intervals, stored."""
-    return save_table(spark, Inputs(spark, data_dir).dim_restaurants, "silver", "dim_restaurants")
+    return Inputs(spark, data_dir).dim_restaurants
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer history with validity intervals, stored."""
-    return save_table(spark, Inputs(spark, data_dir).dim_customers, "silver", "dim_customers")
+    return Inputs(spark, data_dir).dim_customers
 
 
 def dim_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu history per restaurant and item with validity intervals, stored."""
-    return save_table(spark, Inputs(spark, data_dir).dim_menu_items, "silver", "dim_menu_items")
+    return Inputs(spark, data_dir).dim_menu_items

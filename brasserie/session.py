@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +60,11 @@ def table_path(spark: SparkSession, layer: str, name: str) -> str:
     return posixpath.join(shared_dir(spark), "brasserie", layer, name)
 
 
+def run_path(spark: SparkSession, layer: str, name: str) -> str:
+    """A new folder for one run's copy of a table, so that earlier results stay readable."""
+    return posixpath.join(table_path(spark, layer, name), uuid.uuid4().hex)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brasserie.session import table_path
+from brasserie.session import run_path
 
 
 def save(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -24,8 +24,8 @@ def save(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str =
 def save_table(
     spark: SparkSession, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Overwrite table `layer/name` in the shared folder and return it as read back."""
-    path = table_path(spark, layer, name)
+    """Store table `layer/name` in a folder of its own in the shared folder and return it as read back."""
+    path = run_path(spark, layer, name)
     save(df, path, partition_by)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brasserie.schemas import INPUT_SCHEMAS
 
@@ -25,6 +26,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
+def files_digest(spark: SparkSession, locations: list[str]) -> str:
+    """A text that changes when a file of these datasets is added, removed or rewritten.
+
+    Only the files' names, sizes and times are read, not what they hold.
+    """
+    files = spark.read.format("binaryFile").load(locations).select("path", "length", "modificationTime")
+    return str(tuple(files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()))
+
+
 def stream_table(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of landed Parquet files of one table as a stream of new files."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])

@@ -25,6 +25,11 @@ from brasserie.jobs import (
 
 RUN_TIME = ("_ingestion_timestamp",)
 
+
+def masked_with_a_salt(spark, folder):
+    return exports.mask_customer_pii(spark, folder, salt="a secret")
+
+
 CASES = [
     (silver.unified_order_versions, silver_sql.UNIFIED_ORDER_VERSIONS, ()),
     (silver.order_rule_report, silver_sql.ORDER_RULE_REPORT, ()),
@@ -61,6 +66,10 @@ CASES = [
     (dashboards.order_detail, dashboards_sql.ORDER_DETAIL, ()),
     (dashboards.nest_order_lines, dashboards_sql.NEST_ORDER_LINES, ()),
     (dashboards.review_dish_list, dashboards_sql.REVIEW_DISH_LIST, ()),
+    (dashboards.restaurant_city, dashboards_sql.RESTAURANT_CITY, ()),
+    (dashboards.order_lines_as_sold, dashboards_sql.ORDER_LINES_AS_SOLD, ()),
+    (dashboards.order_lifecycle, dashboards_sql.ORDER_LIFECYCLE, ()),
+    (dashboards.customer_cohorts, dashboards_sql.CUSTOMER_COHORTS, ()),
     (audits.key_violations, audits_sql.KEY_VIOLATIONS, ()),
     (audits.orphan_references, audits_sql.ORPHAN_REFERENCES, ()),
     (audits.domain_violations, audits_sql.DOMAIN_VIOLATIONS, ()),
@@ -76,7 +85,7 @@ CASES = [
     (exports.export_orders_csv, changes_sql.EXPORT_ORDERS_CSV, ()),
     (exports.compact_facts, changes_sql.COMPACT_FACTS, ()),
     (reviews.review_prompts, reviews_sql.REVIEW_PROMPTS, ()),
-    (exports.mask_customer_pii, reviews_sql.MASK_CUSTOMER_PII, ()),
+    (masked_with_a_salt, reviews_sql.mask_customers_sql("a secret"), ()),
 ]
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(data_dir(f))]

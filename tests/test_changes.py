@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from brasserie.operators.changes import change_feed, latest_by_key, version_history
-from brasserie.schemas import RESTAURANTS
+from brasserie.jobs.changes import menu_history_with_changes
+from brasserie.operators.changes import change_feed, changed_since, latest_by_key, version_history, with_version_at
+from brasserie.schemas import MENU_ITEMS, RESTAURANTS
 from brasserie.streaming.silver import dimension_table
 from brasserie.streaming.tables import VersionedTable
 
@@ -82,3 +84,31 @@ def test_any_batching_gives_the_batch_history_and_latest_state(spark, rows, cut,
     assert got_hist == want_hist
     want_latest = _sorted(latest_by_key(whole.filter("last_updated IS NOT NULL"), ["restaurant_id"], ["last_updated"]).collect())
     assert _sorted(latest.read().select(*RESTAURANTS.names).collect()) == want_latest
+
+
+def test_version_at_a_time_includes_its_start_and_not_its_end(spark):
+    history = version_history(_rows(spark, [_rest("R1", 1, "old"), _rest("R1", 5, "new")]), ["restaurant_id"])
+    times = [("R1", 0), ("R1", 1), ("R1", 4), ("R1", 5), ("R1", 9), ("R2", 4), (None, 4)]
+    rows = spark.createDataFrame([(r, T0 + dt.timedelta(minutes=m)) for r, m in times], "restaurant_id string, at timestamp")
+    found = with_version_at(rows, history, ["restaurant_id"], "at", {"name": "name_then"}).collect()
+    got = [(r.restaurant_id, (r["at"] - T0).seconds // 60, r.name_then) for r in found]
+    names = [None, "old", "old", "new", "new", None, None]
+    assert sorted(got, key=str) == sorted(((*t, n) for t, n in zip(times, names)), key=str)
+
+
+def test_changed_rows_are_those_with_a_version_after_the_mark(spark):
+    rows = [_rest("R1", 1, "a"), _rest("R1", 5, "b"), _rest("R2", 3, "c"), _rest("R3", None, "d"), _rest("R4", 4, "e"), _rest("R4", 2, "f")]
+    got = changed_since(_rows(spark, rows), ["restaurant_id"], "last_updated", T0 + dt.timedelta(minutes=3)).collect()
+    assert sorted((r.restaurant_id, r.name) for r in got) == [("R1", "b"), ("R4", "e")]
+
+
+def test_menu_changes_end_old_prices_and_add_only_new_dishes(spark):
+    # Made-up dishes.
+    dish = lambda item, name, category, price: ("R1", item, name, category, Decimal(price), None, True, "Mild", T0)
+    menu = spark.createDataFrame([dish("I1", "Tea", "Beverage", "2.10"), dish("I2", "Soup", "Starter", "5.00")], MENU_ITEMS)
+    new = spark.createDataFrame([dish("I2", "Other soup", "Starter", "1.00"), dish("I3", "Cake", "Dessert", "4.00")], MENU_ITEMS)
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = menu_history_with_changes(menu, new, now=now).collect()
+    assert sorted((r.name, str(r.price), r["__END_AT"] is None) for r in rows) == [
+        ("Cake", "4.00", True), ("Soup", "5.00", True), ("Tea", "2.10", False), ("Tea", "2.21", True),
+    ]

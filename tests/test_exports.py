@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 from conftest import data_dir
+from pyspark.sql import functions as F
 from rows import event_message, event_value, extract_row, extracts, lines_json, messages
 
 from brasserie.jobs import dashboards, exports
@@ -89,10 +90,12 @@ def test_masks_hide_values_but_keep_equality_and_domains(spark):
         ("C2", "Ann Lee", "ann.lee@example.com", "555-1234", "X", dt.date(2020, 1, 1), None),
         ("C3", None, "no-at-sign", None, "X", dt.date(2020, 1, 1), None),
     ]
+    rows += [(i, None, email, None, "X", None, None) for i, email in (("C4", "a\nb@x@example.com"), ("C5", "a\nc@x@example.com"))]
     df = spark.createDataFrame(rows, CUSTOMERS)
     m = {r.customer_id: r for r in mask_columns(df, "salt").collect()}
     assert m["C1"].name == m["C2"].name and m["C1"].phone == m["C2"].phone
     assert m["C1"].email != m["C2"].email and m["C1"].email.endswith("@example.com")
+    assert m["C4"].email != m["C5"].email and m["C4"].email.count("@") == 1 and m["C4"].email.endswith("@example.com")
     assert m["C3"].name is None and m["C3"].phone is None and "@" not in m["C3"].email
     for orig, masked in (("Ann Lee", m["C1"].name), ("555-1234", m["C1"].phone), ("Ann.Lee", m["C1"].email.split("@")[0])):
         assert all(orig[i : i + 4] not in masked for i in range(max(1, len(orig) - 3)))
@@ -145,8 +148,6 @@ def test_export_job_reads_back_the_whole_extract(spark):
 
 
 def test_compaction_reduces_files_and_clusters_by_date(spark, scratch):
-    from pyspark.sql import functions as F
-
     d = data_dir("sf0.01")
     source = os.path.join(scratch, "landed")
     dashboards.Inputs(spark, d).fact_orders.repartition(12).write.parquet(source)
@@ -161,3 +162,8 @@ def test_compaction_reduces_files_and_clusters_by_date(spark, scratch):
     )
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     assert _multiset(spark.read.parquet(target)) == _multiset(spark.read.parquet(source))
+
+
+def test_masks_without_a_salt_differ_between_runs(spark):
+    names = lambda: {r.name for r in exports.mask_customer_pii(spark, data_dir("sf0.001")).where("length(name) > 0").collect()}
+    assert names() and not names() & names()
