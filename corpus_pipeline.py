@@ -16,6 +16,9 @@ from brasserie.llm.frames import documents, stored
 from brasserie.llm.queries import tokenizer_file
 from brasserie.session import shared_dir
 
+NEAR_WORDS = 5
+NEAR_PERCENT = 80
+
 
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
@@ -24,7 +27,7 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group; of rows with one id, one."""
-    groups = similar_sets.similar_groups(docs.select("doc_id", "text"))
+    groups = similar_sets.similar_groups(docs.select("doc_id", "text"), shingle=NEAR_WORDS, percent=NEAR_PERCENT)
     others = stored(groups.where("component_id != doc_id").select(F.col("doc_id").alias("_other")).distinct())
     first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     left = docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")

@@ -50,22 +50,22 @@ def test_passages_of_earlier_documents_go(docs):
         assert got[i].kept_text == " ".join(w for w, x in zip(words, gone) if not x)
 
 
-@pytest.mark.parametrize("limit", [None, 0, 19])
-def test_near_duplicates_are_those_of_all_pairs(docs, monkeypatch, limit):
+@pytest.mark.parametrize("shingle, percent, limit", [(4, 85, None), (4, 85, 0), (4, 85, 19), (5, 80, None), (5, 80, 0), (5, 80, 14)])
+def test_near_duplicates_are_those_of_all_pairs(docs, monkeypatch, shingle, percent, limit):
     sets = {}
     for i, t in _texts():
         words = WORD.findall(re.sub("[A-Z]", lambda x: x[0].lower(), t or ""))
-        sets[i] = {tuple(words[at : at + 4]) for at in range(max(1, len(words) - 3))} if words else set()
+        sets[i] = {tuple(words[at : at + shingle]) for at in range(max(1, len(words) - shingle + 1))} if words else set()
     group = {i: i for i in sets}
     for i in sets:
         for j in range(i):
             both = len(sets[i] & sets[j])
-            if both and 100 * both >= 85 * len(sets[i] | sets[j]):
+            if both and 100 * both >= percent * len(sets[i] | sets[j]):
                 low, high = sorted((group[i], group[j]))
                 group = {k: low if g == high else g for k, g in group.items()}
     if limit is not None:
-        monkeypatch.setattr(similar_sets, "boundary", lambda signed: limit)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_groups(docs).collect() if r.doc_id is not None}
+        monkeypatch.setattr(similar_sets, "boundary", lambda *_: limit)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_sets.similar_groups(docs, shingle=shingle, percent=percent).collect() if r.doc_id is not None}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
