@@ -2,8 +2,9 @@
 
 Each document is measured and held against rules. A host's share of failing documents is shrunk
 towards what is usual among hosts, by a beta prior fitted to all hosts, so that a host with few
-documents is not condemned for one of them. A host whose shrunk share reaches a limit is rejected
-with all its documents.
+documents is not condemned for one of them. A document's risk is its host's shrunk share; one with too
+many symbols is halfway between that share and certainty. Documents whose risk reaches a limit are
+rejected: by default all with too many symbols, and everything from a host that mostly fails.
 
 A null text counts as empty and fails for its length. Documents without a host are judged alone.
 Repeated rows are judged like any others.
@@ -23,7 +24,7 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 MAX_SYMBOL_PERCENT = 50
-HOST_LIMIT = 0.5
+RISK_LIMIT = 0.5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -104,13 +105,15 @@ def host_rates(failures: DataFrame) -> DataFrame:
     return hosts.select("host", "n", "k", ((F.col("k") + mean * strength) / (F.col("n") + strength)).alias("host_rate"))
 
 
-def judge(docs: DataFrame, text: str = "text", host: str = "source", host_limit: float = HOST_LIMIT) -> DataFrame:
+def judge(docs: DataFrame, text: str = "text", host: str = "source", risk_limit: float = RISK_LIMIT) -> DataFrame:
     """Add the counts, `base_failed`, `host_rate` and `kept` to every document."""
     measured = with_columns(docs, {"_counts": text_counts(F.col(text))})
     counts = {name: F.col(f"_counts.{name}") for name in COUNTS}
     base_failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
-    failed = base_failed | (100 * counts["n_symbols"] > MAX_SYMBOL_PERCENT * counts["n_words"])
+    symbols_failed = 100 * counts["n_symbols"] > MAX_SYMBOL_PERCENT * counts["n_words"]
+    failed = base_failed | symbols_failed
     rates = stored(host_rates(measured.select(F.col(host).alias("host"), failed.alias("failed"))).select(F.col("host").alias("_host"), F.col("host_rate").alias("_rate")))
     judged = measured.join(small_side(rates), F.col(host) == F.col("_host"), "left")
-    kept = ~base_failed & (F.coalesce(F.col("_rate"), F.lit(0.0)) < host_limit)
+    rate = F.coalesce(F.col("_rate"), F.lit(0.0))
+    kept = ~base_failed & (F.when(symbols_failed, (1 + rate) / 2).otherwise(rate) < risk_limit)
     return with_columns(judged, counts | {"base_failed": base_failed, "kept": kept, "host_rate": F.col("_rate")}).drop("_counts", "_host", "_rate")

@@ -82,6 +82,19 @@ def test_quality_counts_and_host_verdicts(spark):
     assert not got[10].base_failed and not got[10].kept
 
 
+def test_symbols_count_together_with_the_host(spark):
+    clean = " ".join(f"word{i}" for i in range(30))
+    noisy = clean + " " + "#$%&" * 10
+    rows = [(i, noisy if i % 10 == 0 else clean, None, "usual", None) for i in range(100)]
+    rows += [(100 + i, noisy if i % 5 < 2 else clean, None, "worse", None) for i in range(100)]
+    rows += [(200, noisy, None, None, None), (201, clean, None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = lambda **limit: {r.doc_id for r in host_rules.judge(docs, **limit).where("kept").collect()}
+    good, usual = {i for i, text, *_ in rows if text == clean}, {i for i in range(0, 100, 10)}
+    assert kept() == good
+    assert kept(risk_limit=0.6) == good | usual | {200}
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     got = mixing.mixed(docs, block_words=16).collect()
     again = mixing.mixed(docs.repartition(5), block_words=16).collect()
