@@ -23,7 +23,7 @@ from brasserie.llm.text_arrays import Slice, covered, slices, tokens, windows
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-MAX_SYMBOL_PERCENT = 50
+MAX_SYMBOL_PERCENT = 10
 RISK_LIMIT = 0.5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -95,6 +95,15 @@ def test_symbols_count_together_with_the_host(spark):
     assert kept(risk_limit=0.6) == good | usual | {200}
 
 
+def test_words_between_bars_fail_for_their_symbols(spark):
+    words = [f"word{i}" for i in range(40)]
+    texts = [" | ".join(words), " ".join(words), " ".join(words) + " | & | &"]
+    rows = [(i, text, None, "usual", None) for i, text in enumerate([*texts, *texts[1:2] * 20])]
+    got = {r.doc_id: r for r in host_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert (got[0].n_words, got[0].n_symbols, got[0].base_failed) == (79, 39, False)
+    assert [got[i].kept for i in range(3)] == [False, True, True]
+
+
 def test_mix_meets_targets_and_repeats_itself(docs):
     got = mixing.mixed(docs, block_words=16).collect()
     again = mixing.mixed(docs.repartition(5), block_words=16).collect()
