@@ -47,9 +47,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where the tokens of every document lie in the training sequences."""
+    """The token ids of every document and where they lie in the training sequences.
+
+    `packing.sequences` joins them to whole sequences.
+    """
     pieces = packing.cut(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.packed(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
