@@ -26,12 +26,20 @@ def pass_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; of rows with one id, one."""
-    groups = similar_sets.similar_groups(docs.select("doc_id", "text"), shingle=NEAR_WORDS, percent=NEAR_PERCENT)
-    others = stored(groups.where("component_id != doc_id").select(F.col("doc_id").alias("_other")).distinct())
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    left = docs.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
-    return left.withColumn("_nth", F.row_number().over(first)).where("_nth = 1 OR doc_id IS NULL").drop("_nth")
+    """The document with the smallest id of each group; of rows with one id and text, one.
+
+    Different texts with one id are documents of their own.
+    """
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    groups = similar_sets.similar_groups(keyed.select("_key", "text"), "_key", shingle=NEAR_WORDS, percent=NEAR_PERCENT)
+    near = stored(groups.where("component_id != doc_id").select(F.col("doc_id").alias("_member"), F.col("component_id").alias("_group")).distinct())
+    members = near.union(near.select("_group", "_group").distinct())
+    named = members.join(keyed.select("doc_id", "_key"), F.col("_member") == F.col("_key"))
+    stay = named.groupBy("_group").agg(F.min(F.struct("doc_id", "_key")).alias("_first")).select(F.col("_first._key").alias("_stays"))
+    others = stored(members.join(stay, F.col("_member") == F.col("_stays"), "left_anti").select("_member"))
+    first = Window.partitionBy("_key").orderBy(F.xxhash64(*docs.columns))
+    left = keyed.join(others, F.col("_key") == F.col("_member"), "left_anti")
+    return left.withColumn("_nth", F.row_number().over(first)).where("_nth = 1 OR doc_id IS NULL").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

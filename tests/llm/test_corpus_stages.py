@@ -35,3 +35,10 @@ def test_packed_documents_make_whole_sequences(spark, tokenizer_file):
         found[p.doc_id] += ids
     plain = Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json"))
     assert found == {i: np.array([*plain.encode(t, add_special_tokens=False).ids, 0], "<u4").tobytes() for i, t in texts.items()}
+
+
+def test_different_texts_with_one_id_stay(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    docs = _rows(spark, [(1, one), (1, one), (1, two), (2, two + " more"), (3, three), (3, one + " more"), (0, three + " more")])
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left) == sorted([(1, one), (1, two), (0, three + " more")])
