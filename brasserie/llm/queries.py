@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brasserie.llm import host_rules, language, mixing, packing, repeated_passages, similar_sets, token_files, top_products, toxicity
+from brasserie.llm import collocations, host_rules, language, minhash, mixing, packing, ranked_search, repeated_passages, similar_sets, token_files, top_products, toxicity
 from brasserie.llm.frames import documents
 from brasserie.session import shared_dir
 
@@ -77,3 +77,19 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return similar_sets.similar_groups(documents(spark, data_dir).select("doc_id", "text"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
+def copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates of every document by pairs of words, and whether it is the one to keep."""
+    groups = minhash.near_copies(documents(spark, data_dir).select("doc_id", "text"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with every benchmark item."""
+    return ranked_search.ranked(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), "item_id")
