@@ -7,14 +7,12 @@ default), and a group is what links connect.
 - Documents with equal sets form a class, of which only the one with the smallest id goes on.
 - A signature is cut into bands. Classes that agree on a whole band are candidates. A pair that is just
   similar enough agrees on none of the 30 bands with a probability of 7 in a million.
-- The signatures of candidates are compared batch by batch. After each batch, the values that agree so
-  far give a posterior for the true similarity, and a pair goes once it would be similar enough with a
-  probability below MISS only.
-- Survivors are confirmed or refused on their whole sets.
-
-In a first round, every member of a bucket meets only the one that shares most buckets with others, which
-for copies of one text is mostly the original. Then only members of a bucket that are still in different
-groups meet, in blocks of a bounded size. So no bucket is ever spelled out as pairs.
+- Candidates and their candidates form a cloud, which is dealt into blocks of a bounded size. Two blocks
+  meet in a task. A document is compared with all that it isn't connected to by then.
+- Signatures are compared batch by batch. After each batch, the values that agree so far give a posterior
+  for the true similarity, and a pair goes once it would be similar enough with a probability below MISS.
+- Survivors are confirmed or refused on their whole sets at once. A task returns no more links than connect
+  its documents, so a group of copies is never spelled out as pairs.
 
 Null and empty texts have no set and no links. Rows with one id count as one document. Rows without an id
 take no part and get no group.
@@ -27,11 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brasserie.llm.components import components
-from brasserie.llm.frames import stored
+from brasserie.llm.frames import small_side, stored
 from brasserie.llm.similar_sets import shingles
 from brasserie.llm.text_arrays import mix, slices
 
@@ -41,7 +39,8 @@ BANDS = 30
 BAND_VALUES = 5
 BATCH = 25
 MISS = 1e-7
-BLOCK = 4_000
+BLOCK = 2_000
+BLOCK_RUNS = 2_000_000
 _SLICE_RUNS = 1 << 15
 _SEEDS = mix(np.arange(1, BANDS * BAND_VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -80,10 +79,10 @@ def signature(row: np.ndarray, run: np.ndarray, n: int) -> tuple[np.ndarray, np.
     return values, keys
 
 
-def signatures(docs: DataFrame, shingle: int) -> DataFrame:
-    """One row for each document: size and two hashes of its set, its signature and band keys."""
+def marked(docs: DataFrame, shingle: int) -> DataFrame:
+    """One row for each document: size and two hashes of its set, and its band keys."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text"), 4 << 20):
                 rows = batch.slice(part.first, len(part))
@@ -92,122 +91,83 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                 ends = np.cumsum(size)
                 marks = [np.append(np.uint64(0), np.cumsum(mix(run ^ np.uint64(x)), dtype=np.uint64)) for x in (1, 2)]
                 marks = [pa.array((x[ends] - x[ends - size]).view(np.int64)) for x in marks]
-                values, keys = signature(row, run, len(part))
-                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS), pa.array(keys.view(np.int64).ravel()))
-                yield pa.record_batch([rows.column("doc_id"), pa.array(size.astype(np.int64)), *marks, pa.array([x.tobytes() for x in values], pa.binary()), bands], ["doc_id", "n", "mark_1", "mark_2", "signature", "bands"])
+                keys = signature(row, run, len(part))[1].view(np.int64).ravel()
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS), pa.array(keys))
+                yield pa.record_batch([rows.column("doc_id"), pa.array(size.astype(np.int64)), *marks, bands], ["doc_id", "n", "mark_1", "mark_2", "bands"])
+
+    return stored(docs.mapInArrow(mark, "doc_id long, n long, mark_1 long, mark_2 long, bands array<long>"))
 
-    return stored(docs.mapInArrow(sign, "doc_id long, n long, mark_1 long, mark_2 long, signature binary, bands array<long>"))
 
+def clouds(classes: DataFrame) -> DataFrame:
+    """Documents that share a band with others, directly or through further ones: (doc_id, cloud, blocks)."""
+    entries = classes.select("doc_id", F.explode("bands").alias("band"))
+    heads = entries.groupBy("band").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last").select("band", "head")
+    found = components(entries.join(heads, "band").where("doc_id != head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")))
+    sized = stored(found.join(classes.select("doc_id", "n"), F.col("node") == F.col("doc_id")).select("doc_id", "n", F.col("component").alias("cloud")))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n") / BLOCK_RUNS)).cast("int").alias("blocks")
+    return stored(sized.join(sized.groupBy("cloud").agg(blocks), "cloud").select("doc_id", "cloud", "blocks").distinct())
 
-def _alike(left: np.ndarray, right: np.ndarray, limits: list[tuple[int, int]]) -> np.ndarray:
-    """Which pairs of signatures stay when compared batch by batch."""
-    stay, agree, done = np.arange(len(left)), np.zeros(len(left), np.int64), 0
+
+def _alike(own: np.ndarray, others: np.ndarray, limits: list[tuple[int, int]]) -> np.ndarray:
+    """Which signatures stay when compared with `own` batch by batch."""
+    stay, agree, done = np.arange(len(others)), 0, 0
     for n, least in limits:
-        agree = agree + (left[stay, done:n] == right[stay, done:n]).sum(axis=1)
+        agree = agree + (others[stay, done:n] == own[done:n]).sum(axis=1)
         kept = agree >= least
         stay, agree, done = stay[kept], agree[kept], n
     return stay
 
 
-def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    every = np.sort(np.concatenate([x, y]))
+    both = int((every[1:] == every[:-1]).sum())
+    return 100 * both >= percent * (len(every) - both)
 
 
-def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose signatures leave a chance that they are linked."""
+def links_within(docs: DataFrame, clouds: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect the documents of each cloud as all its links do."""
     limits = fewest_matches(percent)
 
-    @F.arrow_udf("boolean")
-    def chance(left: pa.Array, right: pa.Array) -> pa.Array:
-        stays = np.zeros(len(left), bool)
-        if len(left):
-            x, y = (np.frombuffer(b"".join(z.to_pylist()), np.uint16).reshape(len(z), -1) for z in (left, right))
-            stays[_alike(x, y, limits)] = True
-        return pa.array(stays)
-
-    side = lambda name: classes.select(F.col("doc_id").alias(name), F.col("n").alias(f"n_{name}"), F.col("signature").alias(f"s_{name}"))
-    met = pairs.join(side("b"), "b").join(side("a"), "a")
-    return met.where(_sizes_fit(F.col("n_a"), F.col("n_b"), percent)).where(chance("s_a", "s_b")).select("a", "b")
-
-
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose whole sets share enough of their union."""
-
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, run = shingles(pa.chunked_array([batch.column("text")]), shingle)
-            edges = np.searchsorted(row, np.arange(len(batch) + 1))
-            yield pa.record_batch([batch.column("doc_id"), pa.array([run[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())], ["doc_id", "runs"])
-
-    @F.arrow_udf("boolean")
-    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left, right, strict=True):
-            x, y = (np.frombuffer(z.as_buffer(), np.uint64) for z in (x, y))
-            every = np.sort(np.concatenate([x, y]))
-            both = int((every[1:] == every[:-1]).sum())
-            out.append(100 * both >= percent * (len(every) - both))
-        return pa.array(out, pa.bool_())
-
-    pairs = stored(pairs)
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(docs.join(named, "doc_id").select("doc_id", "text").mapInArrow(members, "doc_id long, runs binary"))
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("runs").alias(f"runs_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(linked("runs_a", "runs_b")).select("a", "b").distinct()
-
-
-def first_pairs(buckets: DataFrame) -> DataFrame:
-    """Every member of a bucket with the one that shares most buckets with others."""
-    sizes = buckets.groupBy("band").agg(F.count("*").alias("length"))
-    shares = buckets.join(sizes, "band").groupBy("doc_id").agg(F.sum("length").alias("shares"))
-    ranked = buckets.join(shares, "doc_id")
-    heads = ranked.groupBy("band").agg(F.min(F.struct(-F.col("shares"), "doc_id")).alias("head")).select("band", F.col("head.doc_id").alias("head"))
-    met = buckets.join(heads, "band").where("doc_id != head")
-    return met.select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
-
-
-def open_pairs(buckets: DataFrame, classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs of a bucket's members that are in different groups; two blocks of a bucket meet in a task."""
-    limits = fewest_matches(percent)
-    grouped = buckets.join(groups, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-    mixed = grouped.groupBy("band").agg(F.count("*").alias("length"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    blocks = F.ceil(F.col("length") / BLOCK).cast("int")
-    dealt = grouped.join(mixed, "band").withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("doc_id"), blocks).cast("int")})
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = dealt.join(classes.select("doc_id", "n", "signature"), "doc_id").select("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "doc_id", "n", "group", "signature")
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        x = {name: table[name].to_numpy() for name in ("first", "second", "block", "doc_id", "n", "group")}
-        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), -1)
-        left, right = np.flatnonzero(x["block"] == x["first"]), np.flatnonzero(x["block"] == x["second"])
-        for i in left:
-            low, high = np.minimum(x["n"][i], x["n"][right]), np.maximum(x["n"][i], x["n"][right])
-            other = right[(x["group"][i] != x["group"][right]) & (100 * low >= percent * high)]
-            other = other[_alike(np.broadcast_to(values[i], (len(other), values.shape[1])), values[other], limits)]
-            if len(other):
-                yield pa.record_batch([pa.array(f(x["doc_id"][i], x["doc_id"][other])) for f in (np.minimum, np.maximum)], ["a", "b"])
+            for part in slices(batch.column("text"), 4 << 20):
+                rows = batch.slice(part.first, len(part))
+                row, run = shingles(pa.chunked_array([rows.column("text")]), shingle)
+                edges = np.searchsorted(row, np.arange(len(part) + 1))
+                found = [x.tobytes() for x in signature(row, run, len(part))[0]], [run[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+                yield pa.record_batch([*rows.drop_columns("text").columns, *(pa.array(x, pa.binary()) for x in found)], ["doc_id", "cloud", "blocks", "signature", "runs"])
 
-    return rows.groupBy("band", "first", "second").applyInArrow(meet, "a long, b long").distinct()
+    def meet(table: pa.Table) -> pa.Table:
+        ids, block = table["doc_id"].to_numpy(), table["block"].to_numpy()
+        values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(len(table), -1)
+        runs = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["runs"]]
+        size, group, links = np.array([len(x) for x in runs]), np.arange(len(table)), []
+        first, second = table["first"][0].as_py(), table["second"][0].as_py()
+        right = np.flatnonzero(block == second)
+        for i in np.flatnonzero(block == first):
+            near = 100 * np.minimum(size[i], size[right]) >= percent * np.maximum(size[i], size[right])
+            other = right[near & (group[right] != group[i]) & ((right > i) | (first != second))]
+            for j in other[_alike(values[i], values[other], limits)].tolist():
+                if group[j] != group[i] and _linked(runs[i], runs[j], percent):
+                    links.append((ids[i], ids[j]))
+                    group[group == group[j]] = group[i]
+        return pa.table({name: pa.array([x[side] for x in links], pa.int64()) for side, name in enumerate("ab")})
+
+    named = docs.join(small_side(clouds), "doc_id").select("doc_id", "cloud", "blocks", "text").mapInArrow(sets, "doc_id long, cloud long, blocks int, signature binary, runs binary")
+    dealt = named.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = dealt.select("cloud", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "doc_id", "signature", "runs")
+    return met.groupBy("cloud", "first", "second").applyInArrow(meet, "a long, b long")
 
 
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id), the latter the smallest id of the document's group."""
     named = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    signed = signatures(named, shingle)
+    signed = marked(named, shingle)
     marks = ["n", "mark_1", "mark_2"]
     firsts = stored(signed.where("n > 0 AND doc_id IS NOT NULL").groupBy(*marks).agg(F.min("doc_id").alias("first_id")))
     # Equal ids of rows with different texts connect these texts' classes.
     same = signed.select("doc_id", *marks).join(firsts, marks).where("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
-    classes = signed.join(firsts, marks).where("doc_id = first_id").dropDuplicates(["doc_id", *marks])
-
-    entries = classes.select("doc_id", F.explode("bands").alias("band")).distinct()
-    several = entries.groupBy("band").agg(F.count("*").alias("length")).where("length > 1").select("band")
-    buckets = stored(entries.join(several, "band"))
-    pairs = stored(first_pairs(buckets))
-    links = stored(confirmed(likely(pairs, classes, percent), named, shingle, percent))
-    more = open_pairs(buckets, classes, components(links), percent).join(pairs, ["a", "b"], "left_anti")
-    links = links.union(confirmed(more, named, shingle, percent)).union(same)
-    groups = components(links)
+    classes = signed.join(firsts, marks).where("doc_id = first_id")
+    groups = components(links_within(named, clouds(classes), shingle, percent).union(same))
     found = signed.select("doc_id", F.col("n").alias("n_shingles")).join(groups, F.col("doc_id") == F.col("node"), "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

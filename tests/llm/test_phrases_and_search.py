@@ -138,7 +138,7 @@ def _groups(rows, shingle, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
-@pytest.mark.parametrize("shingle, percent, block", [(2, 80, 4_000), (2, 80, 3), (5, 90, 4_000)])
+@pytest.mark.parametrize("shingle, percent, block", [(2, 80, 2_000), (2, 80, 3), (5, 90, 2_000)])
 def test_near_copies_are_those_of_all_pairs(spark, monkeypatch, shingle, percent, block):
     monkeypatch.setattr(minhash, "BLOCK", block)
     rows = _copies()
