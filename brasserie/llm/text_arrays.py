@@ -8,6 +8,7 @@ order. Two different words or windows share a hash with a probability of about 2
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -17,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
+_WORTH_RETURNING = 1 << 20
 _BYTE_FACTOR = 0x9E3779B97F4A7C15
 _WORD_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -44,9 +46,21 @@ class Tokens:
     hash: np.ndarray
 
 
+@cache
+def _trim():
+    """The C library's call that returns free memory to the system, where there is one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+
+
+def return_memory() -> None:
+    """Return what is no longer needed to the system; worker processes live on after a task."""
+    pa.default_memory_pool().release_unused()
+    _trim()(0)
+
+
 def slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
     """Cut a text column into slices of about `max_bytes`; a longer text is a slice of its own."""
-    first = 0
+    first = done = 0
     for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
         chunk = pc.fill_null(chunk.cast(pa.large_string()), "")
         if len(chunk) == 0:
@@ -60,7 +74,9 @@ def slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) ->
             yield Slice(first + at, data[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
             at = to
         first += len(chunk)
-    pa.default_memory_pool().release_unused()  # what earlier batches needed would stay with the worker
+        done += len(data)
+    if done >= _WORTH_RETURNING:
+        return_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

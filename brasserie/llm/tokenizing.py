@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from brasserie.llm.text_arrays import slices, span_hashes
+from brasserie.llm.text_arrays import return_memory, slices, span_hashes
 
 SLICE_BYTES = 2 << 20
 MAX_PIECES = 400_000
@@ -71,26 +71,28 @@ class Encoder:
 
     def forget(self) -> None:
         """Drop all pieces; a task does so at its end, since worker processes live on."""
-        self.known: dict[int, int] = {}
+        self.known, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
+        return_memory()
 
-    def _places(self, hashes: np.ndarray, data: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Where the ids of distinct pieces are kept; new ones are encoded."""
+    def _places(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Where the ids of distinct pieces, sorted by hash, are kept; new ones are encoded."""
         if len(self.known) > MAX_PIECES:
             self.forget()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            pieces = [data[start[i] : end[i]] for i in new]
+        at = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.append(self.known, 0)[at] != hashes) if len(self.known) else np.arange(len(hashes))
+        if len(new):
+            pieces = [data[a:b].tobytes() for a, b in zip(start[new].tolist(), end[new].tolist(), strict=True)]
             ids = [self._ids(piece) for piece in pieces]
             rest = [i for i, found in enumerate(ids) if found is None]
             for i, found in zip(rest, self.tokenizer.encode_batch_fast([pieces[i].decode() for i in rest], add_special_tokens=False), strict=True):
                 ids[i] = found.ids
-            self.known.update(zip([keys[i] for i in new], range(len(self.bounds) - 1, len(self.bounds) - 1 + len(new)), strict=True))
+            self.known = np.insert(self.known, at[new], hashes[new])
+            self.places = np.insert(self.places, at[new], np.arange(len(self.bounds) - 1, len(self.bounds) - 1 + len(new)))
             self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in ids]))
             self.ids = np.append(self.ids, np.fromiter((i for x in ids for i in x), np.uint32))
-        return np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))
+        return self.places[np.searchsorted(self.known, hashes)]
 
     def encode(self, column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For runs of neighbouring texts, their ids in a row and where each text's ids begin."""
@@ -101,7 +103,7 @@ class Encoder:
             start = np.flatnonzero(cut)
             start, end = start[:-1], start[1:]
             hashes, first, place = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
-            where = self._places(hashes, data.tobytes(), start[first], end[first])[place]
+            where = self._places(hashes, data, start[first], end[first])[place]
             begin, count = self.bounds[where], self.bounds[where + 1] - self.bounds[where]
             ends = np.append(0, np.cumsum(count))
             ids = self.ids[np.repeat(begin - ends[:-1], count) + np.arange(ends[-1])]
