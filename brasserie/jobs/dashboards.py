@@ -122,8 +122,8 @@ def review_dish_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def menu_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A price list for every open restaurant and the items it lists: base price times the
-    restaurant's price factor."""
+    """A price list for every open restaurant and every item of the current menu: base price times
+    the restaurant's price factor."""
     inp = Inputs(spark, data_dir)
     return order_views.price_list(inp.dim_restaurants, inp.dim_menu_items)
 

@@ -1,7 +1,7 @@
 """Strict reading of JSON text: one value and nothing after it, and fields of the expected type.
 
-Spark's JSON functions stop after the first value and convert between types. But put before another
-element, a text makes a list of two only if it is one value.
+Spark's JSON functions stop after the first value and convert between types. So a text is read as the first
+element of a list, with a known second one: only if that is found in its place was the text one value.
 """
 
 from __future__ import annotations
@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 _ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
 
+END = "end-of-value"
 TEXT = ("STRING",)
 NUMBER = ("BIGINT", "DOUBLE", "DECIMAL")
 WHOLE = ("BIGINT",)
 FLAG = ("BOOLEAN",)
 
 
-def _alone(text: Column) -> Column:
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+def _closed(text: Column) -> Column:
+    """The text as the first element of a list whose second is END."""
+    return F.concat(F.lit("["), text, F.lit(f',"{END}"]'))
 
 
 def document(text: Column) -> Column:
     """The JSON value of a text as a variant; null if the text is anything else."""
-    return F.when(_alone(text), F.try_parse_json(text))
+    part = lambda both, i, kind: F.try_variant_get(both, f"$[{i}]", kind)
+    whole = lambda both: F.when((part(both, 1, "string") == END) & part(both, 2, "variant").isNull(), part(both, 0, "variant"))
+    return F.get(F.transform(F.array(F.try_parse_json(_closed(text))), whole), F.lit(0))
 
 
 def is_object(value: Column) -> Column:
@@ -52,4 +56,5 @@ def time(value: Column) -> Column:
 
 def list_of(text: Column, schema: str) -> Column:
     """A text that is one JSON list, by a fixed schema of the list."""
-    return F.when(text.rlike(r"^\s*\[") & _alone(text), F.from_json(text, schema))
+    alone = F.get_json_object(_closed(text), "$[1]") == END
+    return F.when(text.rlike(r"^\s*\[") & alone, F.from_json(text, schema))

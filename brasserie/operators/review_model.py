@@ -12,7 +12,7 @@ vectorized batches on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +27,7 @@ from brasserie.schemas import ISSUES
 
 SENTIMENT_LABELS = ("positive", "neutral", "negative")
 HOLDOUT_BUCKETS = 5
+REASON_CHARS = 200
 
 # Words that mark a sentence as being about each issue type, used to quote a reason.
 ISSUE_WORDS = {
@@ -110,15 +111,13 @@ def train(labelled: DataFrame, model_dir: str) -> PipelineModel:
     return PipelineModel.load(model_dir)
 
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Predicted sentiment and flags for rows with review_id, last_updated and review_text."""
+def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("review_id", "last_updated", "review_text")) -> DataFrame:
+    """Predicted sentiment and flags for rows with a review_text; `keep` names the columns to carry."""
     labels = model.stages[6].labelsArray[0]
     scored = model.transform(rows.withColumn("sentiment", F.lit(labels[0])))
     names = F.array(*[F.lit(x) for x in labels])
     return scored.select(
-        "review_id",
-        "last_updated",
-        "review_text",
+        *keep,
         F.element_at(names, F.col("sentiment_index").cast("int") + 1).alias("sentiment"),
         *[(F.col(f"{f}_prediction") == 1.0).alias(f) for f in ISSUE_FLAGS],
     )
@@ -138,10 +137,19 @@ def accuracy(model: PipelineModel, holdout: DataFrame) -> DataFrame:
 
 
 def reason_for(text: F.Column, issue: str) -> F.Column:
-    """The first sentence of the text that names the issue, as the reason for its flag."""
+    """Why an issue is flagged: the first sentence that names it, else how the text begins; never blank."""
     words = "|".join(ISSUE_WORDS[issue])
     sentence = F.regexp_extract(text, f"(?i)([^.!?]*\\b(?:{words})[^.!?]*[.!?]?)", 1)
-    return F.trim(sentence)
+    short = lambda part: F.nullif(F.trim(F.regexp_replace(part, r"\s+", " ").substr(1, REASON_CHARS)), F.lit(""))
+    return F.coalesce(short(sentence), short(text), F.lit("no reason given"))
+
+
+def analysed(model: PipelineModel, reviews: DataFrame) -> DataFrame:
+    """Reviews with the model's sentiment, flags and reasons; works on streams too. Texts alone decide."""
+    own = ["review_id", "order_id", "customer_id", "restaurant_id", "rating", "review_text", "review_timestamp", "last_updated"]
+    scored = predict(model, reviews.select(*own), own)
+    issues = [c for issue in ISSUES for c in (F.col(f"issue_{issue}"), F.when(F.col(f"issue_{issue}"), reason_for(F.col("review_text"), issue)).otherwise("").alias(f"issue_{issue}_reason"))]
+    return scored.select(*own, "sentiment", *issues)
 
 
 def analysis_reply(predictions: DataFrame) -> DataFrame:

@@ -61,13 +61,13 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     ).select("review_id", "review_last_updated", "parsed", *[F.col(f"_a.{f}").alias(f) for f in ANALYSIS_FIELDS])
 
 
-def attach_analysis(reviews: DataFrame, replies: DataFrame) -> DataFrame:
+def attach_analysis(reviews: DataFrame, replies: DataFrame, how: str = "left", keep: tuple[str, ...] = ()) -> DataFrame:
     """Review rows with the analysis of their own version (reply matched on review_id and
-    last_updated) as struct `analysis_json` and its nine flattened fields."""
+    last_updated) as struct `analysis_json` and its nine flattened fields; `keep` names further columns."""
     parsed = with_parsed_reply(replies.select("review_id", F.col("review_last_updated").alias("last_updated"), "reply"))
     r = parsed.select("review_id", "last_updated", analysis_of(F.col("_doc")).alias("analysis_json"))
-    j = reviews.join(r, ["review_id", "last_updated"], "left")
-    return j.select(*REVIEW_COLUMNS, "analysis_json", *[F.col(f"analysis_json.{f}").alias(f) for f in ANALYSIS_FIELDS])
+    j = reviews.join(r, ["review_id", "last_updated"], how)
+    return j.select(*REVIEW_COLUMNS, *keep, "analysis_json", *[F.col(f"analysis_json.{f}").alias(f) for f in ANALYSIS_FIELDS])
 
 
 def fact_reviews(reviews: DataFrame, replies: DataFrame) -> DataFrame:

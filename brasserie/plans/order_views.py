@@ -11,6 +11,7 @@ from brasserie.operators.orders import parse_items
 
 # Statuses of an order, from its arrival to its end.
 STATUSES = ("received", "preparing", "ready", "delivered", "completed")
+MAX_COPIED_ITEMS = 100_000
 
 
 def nest_order_lines(fact_order_items: DataFrame) -> DataFrame:
@@ -68,35 +69,26 @@ def dish_lists(extract: DataFrame) -> DataFrame:
 
 
 def price_list(dim_restaurants: DataFrame, dim_menu_items: DataFrame) -> DataFrame:
-    """Price of every item at every open restaurant that lists it, as base price × factor.
+    """Price of every item of the current menu at every open restaurant, also where it isn't sold yet.
 
-    The base price of an item is the mean of its current prices, half up to cents; a restaurant's factor is the
-    mean ratio of its current prices to those base prices. Each price is the base price times
-    the restaurant's factor, rounded half up to cents. All steps are equi-joins on the item or
-    restaurant key.
+    An item's base price is the mean of its current prices, half up to cents. A restaurant's factor is the
+    mean ratio of its current prices to the base prices, half up to four places, and 1 without any. The
+    price is base price times factor, half up to cents, and null where it doesn't fit.
+
+    The result holds every pair, so items are copied to the restaurants' tasks while they are few.
     """
-    menu = current_rows(dim_menu_items).filter(F.col("price").isNotNull())
-    open_ids = current_rows(dim_restaurants).select("restaurant_id", F.col("name").alias("restaurant_name"))
-    menu = menu.join(open_ids, "restaurant_id", "inner")
-    base = menu.groupBy("item_id").agg(
-        mean_half_up(F.sum("price"), F.count("price"), 10, 2).alias("base_price"),
-        F.min("name").alias("item_name"),
-        F.min("category").alias("category"),
-    )
-    ratios = menu.join(base, "item_id").withColumn("_ratio", F.col("price") / F.col("base_price"))
-    factors = ratios.groupBy("restaurant_id").agg(F.avg("_ratio").cast("decimal(8,6)").alias("price_factor"))
-    pairs = menu.select("restaurant_id", "restaurant_name", "item_id").distinct()
-    out = pairs.join(base, "item_id").join(factors, "restaurant_id")
-    return out.select(
-        "restaurant_id",
-        "restaurant_name",
-        "item_id",
-        "item_name",
-        "category",
-        "base_price",
-        "price_factor",
-        F.round(F.col("base_price") * F.col("price_factor"), 2).cast("decimal(10,2)").alias("price"),
-    )
+    menu = current_rows(dim_menu_items)
+    base = menu.groupBy("item_id").agg(mean_half_up(F.sum("price"), F.count("price"), 10, 2).alias("base_price"))
+    base = base.where("item_id IS NOT NULL")
+    priced = menu.join(base, "item_id").where("price IS NOT NULL AND base_price != 0")
+    ratio = F.col("price").cast("decimal(18,2)") / F.col("base_price").cast("decimal(12,2)")
+    factors = priced.groupBy("restaurant_id").agg(F.round(F.avg(ratio), 4).cast("decimal(20,4)").alias("factor"))
+    places = current_rows(dim_restaurants).select("restaurant_id").join(factors, "restaurant_id", "left")
+    places = places.withColumn("factor", F.coalesce("factor", F.lit(1).cast("decimal(20,4)")))
+    few = base.limit(MAX_COPIED_ITEMS + 1).count() <= MAX_COPIED_ITEMS
+    pairs = places.crossJoin(F.broadcast(base) if few else base)
+    price = F.round(F.col("base_price") * F.col("factor"), 2).try_cast("decimal(10,2)")
+    return pairs.select("restaurant_id", "item_id", "base_price", "factor", price.alias("price"))
 
 
 def lines_as_sold(

@@ -16,6 +16,8 @@ from brasserie.jobs import (
     exports,
     gold,
     gold_sql,
+    planning,
+    planning_sql,
     reviews,
     reviews_sql,
     silver,
@@ -78,6 +80,7 @@ CASES = [
     (audits.table_row_counts, audits_sql.TABLE_ROW_COUNTS, ()),
     (changes.changed_rows_since, changes_sql.CHANGED_ROWS_SINCE, ()),
     (changes.customer_change_feed, changes_sql.CUSTOMER_CHANGE_FEED, ()),
+    (planning.dishes_bought_together, planning_sql.DISHES_BOUGHT_TOGETHER, ()),
     (changes.menu_price_amendment, changes_sql.MENU_PRICE_AMENDMENT, ()),
     (changes.incremental_extract, changes_sql.INCREMENTAL_EXTRACT, ()),
     (topic.order_events_snapshot, changes_sql.ORDER_EVENTS_SNAPSHOT, ()),

@@ -11,16 +11,22 @@ from brasserie.operators.orders import parse_items, parse_order_events
 from brasserie.sources.events import unparsed_messages
 
 
-@pytest.mark.parametrize("text", ['{"a":1} Hope this helps!', '{"a":1},{"a":2}', '{"a":1}} x', '{"a":1},"b":{}', '{"a":1', "", "null and void"])
+@pytest.mark.parametrize("text", ['{"a":1} Hope this helps!', '{"a":1},{"a":2}', '{"a":1}} x', '{"a":1},"b":{}', '{"a":1', "", "null and void", '{"a":1},7] and more prose', '{"a":1},"end-of-value"'])
 def test_text_beyond_one_value_is_no_document(spark, text):
     assert spark.createDataFrame([(text,)], "t string").select(json_text.document(F.col("t")).isNull()).first()[0]
 
 
-@pytest.mark.parametrize("text", ['[{"item_id":"I1"}] and more', '[{"item_id":"I1"}],"x":[]', '{"item_id":"I1"}', "[", '["x","y"] z'])
+@pytest.mark.parametrize("text", ['[{"item_id":"I1"}] and more', '[{"item_id":"I1"}],"x":[]', '{"item_id":"I1"}', "[", '["x","y"] z', '[{"item_id":"I1"}],7] and more prose'])
 def test_text_beyond_one_list_has_no_lines(spark, text):
     assert spark.createDataFrame([(text,)], "t string").select(parse_items(F.col("t")).alias("l")).first().l is None
 
 
+def test_whole_values_are_read(spark):
+    texts = ['{"a":1}', ' [1, "end-of-value"] ', "null", '"x"']
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(F.to_json(json_text.document(F.col("t"))).alias("j"), parse_items(F.lit('[{"item_id":"I1"}]')).alias("l")).collect()
+    assert [r.j for r in got] == ['{"a":1}', '[1,"end-of-value"]', "null", '"x"'] and got[0].l[0].item_id == "I1"
+
+
 def test_wrong_types_and_loose_times_are_null_and_reported(spark):
     values = [
         event_value(order_id=123),

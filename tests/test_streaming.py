@@ -1,12 +1,17 @@
 """Streams over landed files: restart from the checkpoint, replays, and the date refresh."""
 
+import datetime as dt
+import json
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from rows import event_message, event_value, extract_row, extracts, messages
 
 from brasserie.operators.orders import order_versions
+from brasserie.operators.reviews import fact_reviews
 from brasserie.plans import gold, silver
+from brasserie.schemas import REVIEW_REPLIES, REVIEWS
 from brasserie.sources.events import read_landed_messages
 from brasserie.sources.tables import stream_table
 from brasserie.streaming import bronze_copies, refresh
@@ -130,3 +135,67 @@ def test_a_row_that_lands_late_with_an_old_stamp_reaches_the_keyed_copy(spark, s
         extracts(spark, row).write.mode("append").parquet(landed["historical_orders"])
         bronze_copies.refresh_copies(spark, os.path.join(scratch, "bronze"), landed)
     assert {r.order_id for r in bronze_copies.read_copy(spark, os.path.join(scratch, "bronze"), "historical_orders").collect()} == {"A", "B"}
+
+
+def test_two_streams_feed_one_table(spark, scratch):
+    """Each stream counts its batches from 0; a replayed one still changes nothing."""
+    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"))
+    for name in ("A", "B"):
+        land = os.path.join(scratch, name)
+        extracts(spark, extract_row(name)).write.parquet(os.path.join(land, "h"))
+        messages(spark, event_message(9, None)).write.parquet(os.path.join(land, "e"))
+        for _ in range(2):
+            versions = stream_silver.order_versions_stream(stream_table(spark, os.path.join(land, "h"), "historical_orders"), read_landed_messages(spark, os.path.join(land, "e")))
+            _run(stream_silver.start_fact_orders(versions, table, os.path.join(land, "cp")))
+            for marker in ("0", ".0.crc"):
+                os.remove(os.path.join(land, "cp", "commits", marker))
+    assert sorted(r.order_id for r in table.rows().collect()) == ["A", "B"]
+
+
+def test_a_refresh_reads_only_the_dates_it_needs(spark, scratch):
+    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"))
+    summary = os.path.join(scratch, "summary")
+    days = [f"2025-03-0{i}" for i in range(1, 8)]
+    rows = [extract_row(day, order_timestamp=f"{day} 12:00:00") for day in days]
+    rows.append(extract_row(days[0], order_timestamp=f"{days[5]} 12:00:00", last_updated="2025-03-08 13:00:00"))
+    for i, row in enumerate(rows):
+        refresh.fold_orders_and_summary(spark, table, summary, _versions(spark, row), i)
+    # Files of all other dates are made unreadable, so reading one of them would fail.
+    for path in table.rows().inputFiles():
+        if not any(f"order_date={day}" in path for day in (days[0], days[5])):
+            Path(path.removeprefix("file:")).write_bytes(b"no longer a table")
+    assert refresh.orders_on(table, {dt.date(2025, 3, 1)}).count() == 0
+    assert {str(r.order_date): r.total_orders for r in refresh.read_summary(spark, summary).collect()} == {day: 2 if day == days[5] else 1 for day in days[1:]}
+
+
+def test_rule_counts_of_runs_add_up_and_survive_replays(spark, scratch):
+    """Every batch also has an empty message, which fails all rules."""
+    table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"))
+    batches = [(1, _versions(spark, extract_row("A"), extract_row(None, total_amount=None))), (1, _versions(spark, extract_row("B"))), (2, _versions(spark, extract_row("C")))]
+    for i, (run, versions) in enumerate(batches + batches[-1:]):
+        refresh.fold_orders_and_summary(spark, table, os.path.join(scratch, "summary"), versions, min(i, 2), run)
+    got = {(r.run, r.rule): (r.failed, r.evaluated, r.dropped) for r in refresh.rule_counts_table(spark, table).read().collect()}
+    assert len(got) == 18 and got[1, "valid_order_id"] == got[1, "valid_amount"] == (3, 5, 3)
+    assert got[1, "valid_customer_id"] == (2, 5, 3) and got[2, "valid_amount"] == (1, 2, 1)
+
+
+def test_replies_that_land_late_or_first_find_their_review(spark, scratch):
+    """Reviews and replies are made up; the reply to A lands a run later, that to B a run earlier, C gets none."""
+    at = dt.datetime(2025, 1, 1, 12)
+    review = lambda name, rating=4: spark.createDataFrame([(name, "O", "C", "R", "fine", rating, at, at)], REVIEWS)
+    reply = lambda name, text: spark.createDataFrame([(name, at, "m", at, text)], REVIEW_REPLIES)
+    good = json.dumps({"sentiment": "positive"})
+    runs = [(review("A"), reply("B", good)), (review("B").union(review("C")).union(review("B")), reply("A", good)), (review("D", 0), reply("D", good)), (review("E"), reply("E", "no idea"))]
+    land = {name: os.path.join(scratch, name) for name in ("reviews", "review_replies")}
+    target = os.path.join(scratch, "matched")
+    for rows in runs:
+        for df, path in zip(rows, land.values(), strict=True):
+            df.write.mode("append").parquet(path)
+        _run(stream_silver.start_matched_reviews(*(stream_table(spark, path, name) for name, path in land.items()), target, os.path.join(scratch, "cp")))
+    reviews, replies, matched = spark.read.parquet(land["reviews"]), spark.read.parquet(land["review_replies"]), spark.read.parquet(target)
+    got = stream_silver.review_states(reviews, matched).collect()
+    assert sorted((r.review_id, r.state, r.sentiment) for r in got) == [
+        ("A", "accepted", "positive"), ("B", "accepted", "positive"), ("B", "accepted", "positive"), ("C", "waiting", None), ("D", "rejected", "positive"), ("E", "rejected", None),
+    ]
+    columns = stream_silver.REVIEW_FACT_COLUMNS
+    assert sorted(matched.where("accepted").select(*columns).collect()) == sorted(fact_reviews(reviews, replies).select(*columns).collect())
