@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brasserie.session import shared_dir
 
 BROADCAST_ROWS = 100_000
+BATCH_BYTES = 8 << 20
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """Let tasks of this session hand rows with long texts or sets to Python a few megabytes at a time."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def with_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add columns at the end; a column of the same name (in any case) is replaced."""
     names = {name.lower() for name in columns}

@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brasserie.llm.frames import stored, with_running_total
-from brasserie.llm.tokenizing import encoder
+from brasserie.llm.frames import in_small_batches, stored, with_running_total
+from brasserie.llm.tokenizing import encoder, release
 
 PART_ROWS = 50_000
 
@@ -113,9 +113,9 @@ def cut(docs: DataFrame, definition: str, end_id: int, key: str = "doc_id", text
                     ["doc_id", "piece", "start", "length", "ids"],
                 )
                 at += n
-        encoder(definition).forget()
+        release()
 
-    named = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    named = in_small_batches(docs).select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     return named.mapInArrow(pieces, f"doc_id {docs.schema[key].dataType.simpleString()}, piece int, start long, length long, ids binary")
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from brasserie.llm.chunks import MESSAGE, dealt, estimate, estimates, messages
 from brasserie.llm.components import components
-from brasserie.llm.frames import stored
+from brasserie.llm.frames import in_small_batches, stored
 from brasserie.llm.text_arrays import mix, slices, tokens, windows
 
 SHINGLE = 4
@@ -112,11 +112,15 @@ def signatures(docs: DataFrame, key: str, text: str, shingle: int = SHINGLE, per
         n_listed = np.bincount(row[listed], minlength=len(table))
         marks = [np.append(np.uint64(0), np.cumsum(mix(run ^ np.uint64(x)), dtype=np.uint64)) for x in (1, 2)]
         marks = [(x[ends] - x[ends - size]).view(np.int64) for x in marks]
-        small, members = [], []
+        keys, lows, n_keys, members = [np.empty(0, np.int64)], [np.empty(0, bool)], [0], []
         for end, n, found in zip(ends.tolist(), size.tolist(), n_listed.tolist(), strict=True):
             own = order[end - n : end] if found else None
-            small.append([{"key": k, "low": low} for k, low in small_keys(run[own], int((weight[own] == 1).sum()), percent)] if found and n <= most else [])
+            subsets = small_keys(run[own], int((weight[own] == 1).sum()), percent) if found and n <= most else []
+            n_keys.append(len(subsets))
+            keys.append(np.array([key for key, _ in subsets], np.int64))
+            lows.append(np.array([low for _, low in subsets], bool))
             members.append(run[end - n : end].tobytes() if found else None)
+        small = pa.StructArray.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(lows))], ["key", "low"])
         runs = pa.StructArray.from_arrays([pa.array(run[order][listed].view(np.int64)), pa.array(nth[listed].astype(np.int32)), pa.array(np.left_shift(1, weight[order][listed]))], ["run", "place", "weight"])
         return pa.table(
             {
@@ -124,7 +128,7 @@ def signatures(docs: DataFrame, key: str, text: str, shingle: int = SHINGLE, per
                 "n": pa.array(size.astype(np.int64)),
                 "mark_1": pa.array(marks[0]),
                 "mark_2": pa.array(marks[1]),
-                "small": pa.array(small, pa.list_(pa.struct([("key", pa.int64()), ("low", pa.bool_())]))),
+                "small": pa.ListArray.from_arrays(pa.array(np.cumsum(n_keys).astype(np.int32)), small),
                 "runs": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_listed)).astype(np.int32)), runs),
                 "members": pa.array(members, pa.binary()),
             }
@@ -217,7 +221,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", shi
 
     Sets hold runs of `shingle` words and are linked from `percent` of their union on.
     """
-    signed = signatures(docs, key, text, shingle, percent)
+    signed = signatures(in_small_batches(docs), key, text, shingle, percent)
     marks = ["n", "mark_1", "mark_2"]
     classes = stored(signed.where("n > 0 AND doc_id IS NOT NULL").groupBy(*marks).agg(F.min("doc_id").alias("first_id")))
     limit = boundary(signed, percent)

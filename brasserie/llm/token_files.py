@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brasserie.llm.frames import small_side, stored
-from brasserie.llm.tokenizing import encoder
+from brasserie.llm.tokenizing import encoder, release
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 128
@@ -124,7 +124,7 @@ def write(docs: DataFrame, folder: str, definition: str, end_id: int, key: str =
             yield pa.record_batch([batch.column("doc_id"), pa.array([part] * len(n), pa.int32()), pa.array([file] * len(n)), pa.array(places), pa.array(n)], ["doc_id", "part", "file", "place", "n_tokens"])
         if writer:
             writer.close()
-            encoder(definition).forget()
+            release()
 
     index = stored(ordered.mapInArrow(write_part, f"doc_id {docs.schema[key].dataType.simpleString()}, part int, file string, place long, n_tokens long"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -70,11 +70,10 @@ class Encoder:
         return [x.id for x in self.tokenizer.model.tokenize(space + word)]
 
     def forget(self) -> None:
-        """Drop all pieces; a task does so at its end, since worker processes live on."""
+        """Drop all pieces."""
         self.known, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.ids = np.empty(0, np.uint32)
         self.bounds = np.zeros(1, np.int64)
-        return_memory()
 
     def _places(self, hashes: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Where the ids of distinct pieces, sorted by hash, are kept; new ones are encoded."""
@@ -114,3 +113,9 @@ class Encoder:
 def encoder(definition: str) -> Encoder:
     """The encoder of this worker process for the text of a tokenizer file."""
     return Encoder(definition)
+
+
+def release() -> None:
+    """Drop the encoders of this worker process; a task does so at its end, since the process lives on."""
+    encoder.cache_clear()
+    return_memory()
