@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 import os
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -126,19 +126,16 @@ def test_dish_list_formats(spark):
 
 
 def test_price_list_matches_a_direct_computation(spark):
-    d = data_dir("sf0.001")
-    inp = dashboards.Inputs(spark, d)
-    out = price_list(inp.dim_restaurants, inp.dim_menu_items).toPandas()
-    menu = inp.dim_menu_items.filter("__END_AT IS NULL AND price IS NOT NULL").toPandas()
-    open_ids = set(inp.dim_restaurants.filter("__END_AT IS NULL").toPandas().restaurant_id)
-    menu = menu[menu.restaurant_id.isin(open_ids)]
-    from decimal import ROUND_HALF_UP
-
-    base = menu.groupby("item_id").price.apply(lambda s: (sum(s) / len(s)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
-    assert set(zip(out.restaurant_id, out.item_id)) == set(zip(menu.restaurant_id, menu.item_id))
-    for r in out.itertuples():
-        assert r.base_price == base[r.item_id]
-        assert r.price == (r.base_price * r.price_factor).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    """Every open restaurant has a price for every item of the current menu."""
+    inp = dashboards.Inputs(spark, data_dir("sf0.001"))
+    got = {(r.restaurant_id, r.item_id): (r.base_price, r.factor, r.price) for r in price_list(inp.dim_restaurants, inp.dim_menu_items).collect()}
+    menu = [r for r in inp.dim_menu_items.filter("__END_AT IS NULL").collect() if r.price is not None]
+    places = {r.restaurant_id for r in inp.dim_restaurants.filter("__END_AT IS NULL").collect()}
+    up = lambda x, places: Decimal(x).quantize(Decimal(places), rounding=ROUND_HALF_UP)
+    mean = lambda found: sum(found) / len(found)
+    base = {i: up(mean([r.price for r in menu if r.item_id == i]), "0.01") for i in {r.item_id for r in menu}}
+    factor = {p: up(mean([r.price / base[r.item_id] for r in menu if r.restaurant_id == p]), "0.0001") for p in places}
+    assert got == {(p, i): (b, factor[p], up(b * factor[p], "0.01")) for p in places for i, b in base.items()}
 
 
 def test_export_job_reads_back_the_whole_extract(spark):
