@@ -86,7 +86,8 @@ def text_counts(text: Column) -> Column:
         columns = [np.concatenate([x[i] for x in found]) if found else np.empty(0, np.int64) for i in range(len(COUNTS))]
         return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], list(COUNTS))
 
-    return count(text)
+    # A filter on the counts would otherwise be pushed below them and count every text again.
+    return count.asNondeterministic()(text)
 
 
 def host_rates(failures: DataFrame) -> DataFrame:
