@@ -7,8 +7,10 @@ import posixpath
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brasserie.jobs.inputs import Inputs
+from brasserie.operators.clustering import MIN_SIDE, file_ranges, same_rows, write_grid
 from brasserie.operators.exports import compact, file_count_and_bytes, read_csv, write_csv
 from brasserie.operators.masking import mask_columns
 from brasserie.schemas import HISTORICAL_ORDERS
@@ -52,3 +54,18 @@ def compact_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = posixpath.dirname(fact.inputFiles()[0])
     out = compact_table(spark, source, run_path(spark, "silver", "fact_orders_compacted"), ("order_date", "restaurant_id"))
     return out.select("order_id", "order_date", "restaurant_id", "customer_id", "total_amount", "order_status", "last_updated")
+
+
+def clustered_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the order lines so that a filter on date alone and one on restaurant alone both skip most files.
+
+    Returns what each stored file covers, after a check that no line was lost or changed.
+    """
+    lines, columns = Inputs(spark, data_dir).fact_order_items, ("order_date", "restaurant_id")
+    _, size = file_count_and_bytes(spark, posixpath.dirname(lines.inputFiles()[0]))
+    path = run_path(spark, "silver", "fact_order_items_clustered")
+    write_grid(lines, path, columns, F.struct("order_id", "item_id"), max(MIN_SIDE, math.ceil(math.sqrt(size / TARGET_FILE_BYTES))))
+    clustered = spark.read.schema(lines.schema).parquet(path)
+    if not same_rows(lines, clustered):
+        raise ValueError(f"the lines stored at {path} differ from the order-line fact")
+    return file_ranges(clustered, columns)

@@ -16,6 +16,8 @@ from brasserie.jobs import (
     exports,
     gold,
     gold_sql,
+    performance,
+    performance_sql,
     planning,
     planning_sql,
     reviews,
@@ -81,6 +83,9 @@ CASES = [
     (changes.changed_rows_since, changes_sql.CHANGED_ROWS_SINCE, ()),
     (changes.customer_change_feed, changes_sql.CUSTOMER_CHANGE_FEED, ()),
     (planning.dishes_bought_together, planning_sql.DISHES_BOUGHT_TOGETHER, ()),
+    (performance.restaurant_performance, performance_sql.RESTAURANT_PERFORMANCE, ()),
+    (performance.price_change_effect, performance_sql.PRICE_CHANGE_EFFECT, ()),
+    (performance.dish_complaints, performance_sql.DISH_COMPLAINTS, ()),
     (changes.menu_price_amendment, changes_sql.MENU_PRICE_AMENDMENT, ()),
     (changes.incremental_extract, changes_sql.INCREMENTAL_EXTRACT, ()),
     (topic.order_events_snapshot, changes_sql.ORDER_EVENTS_SNAPSHOT, ()),
