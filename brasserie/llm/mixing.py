@@ -7,7 +7,8 @@ words, and what it cannot give is shared among the rest.
 The mix is a row of slots. Slot i takes the fractional part of i times the golden ratio, and the
 source in whose share of the unit interval that point falls. These points spread evenly, so every
 stretch of the mix is close to the targets. A source's documents, shuffled and repeated as often as
-needed, are cut into blocks of equal size, and its r-th slot takes its r-th block.
+needed, are cut into blocks of equal size, and its r-th slot takes its r-th block. Whole documents follow
+the slots in which they begin.
 
 A null or empty text has no words and is never taken. Repeated rows are documents of their own. The
 shuffle depends on ids and texts alone, so a second run gives the same mix.
@@ -24,6 +25,8 @@ WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
 BLOCK_WORDS = 512
 PART_ROWS = 50_000
+STRETCH_SLOTS = 4096  # a partition of the ordered mix: about 12 MB of text
+MAX_STRETCHES = 50_000
 _CELLS = 4096
 _GOLDEN = 2654435769  # 2**32 divided by the golden ratio
 _TURN = 1 << 32
@@ -70,10 +73,11 @@ def schedule(targets: DataFrame, total: int, block_words: int = BLOCK_WORDS) ->
     return with_running_total(numbered, "source_number", "stretch", ["slot"], F.lit(1), "turn").drop("stretch")
 
 
-def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per document: its size and its source's, the target, the words taken and the copies begun.
+def pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix itself: which words of a document lie in which slot, `taken` of them.
 
-    `place` identifies the text by a hash, for joining the result to the documents.
+    `starts` says that a copy of the document begins there. `place` identifies the text by a hash, for joining
+    the result to the documents. A document of which nothing is taken has one row without a slot.
     """
     sized = stored(
         docs.select(
@@ -103,19 +107,36 @@ def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str
     ends = F.least(F.col("begins") + F.col("size"), F.floor("target"))
     reached = begins.withColumn("ends", ends)
     turns = F.sequence(F.floor(F.col("begins") / F.col("block")), F.floor((F.col("ends") - 1) / F.col("block")))
-    pieces = reached.withColumn("turn", F.explode_outer(F.when(F.col("begins") < F.col("ends"), turns)))
+    turned = reached.withColumn("turn", F.explode_outer(F.when(F.col("begins") < F.col("ends"), turns)))
     begun = F.greatest("begins", F.col("turn") * F.col("block"))
     taken = F.least("ends", (F.col("turn") + 1) * F.col("block")) - begun
-    found = pieces.join(slots, ["source_number", "turn"], "left").withColumn("taken", F.when(F.col("slot").isNotNull(), taken))
-    return found.groupBy("row", "doc_id", "place", "size", "source_size", "target").agg(
+    found = turned.join(slots, ["source_number", "turn"], "left")
+    return found.select(
+        "row", "doc_id", "place", "source", "size", "source_size", "target", "slot",
+        F.when(F.col("slot").isNotNull(), taken).alias("taken"),
+        (F.col("slot").isNotNull() & (begun == F.col("begins"))).alias("starts"),
+    )
+
+
+def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Per document: its size and its source's, the target, the words taken, and the slots in which copies of it begin."""
+    return pieces(docs, key, text, source, block_words).groupBy("row", "doc_id", "place", "size", "source_size", "target").agg(
         F.coalesce(F.sum("taken"), F.lit(0)).alias("taken"),
-        F.count(F.when(F.col("slot").isNotNull() & (begun == F.col("begins")), 1)).alias("copies"),
+        F.array_sort(F.collect_list(F.when(F.col("starts"), F.col("slot")))).alias("slots"),
     ).drop("row")
 
 
 def in_proportion(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The documents of the mix, whole: each as often as the mix begins to take it."""
-    copies = mixed(docs, key, text, source).groupBy("doc_id", "place").agg(F.ceil(F.avg("copies")).cast("int").alias("_copies")).where("_copies > 0")
-    copies = copies.select(F.col("doc_id").alias("_key"), F.col("place").alias("_place"), "_copies")
-    joined = docs.join(copies, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(key, text) == F.col("_place")))
-    return joined.withColumn("_copies", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(*docs.columns)
+    """The documents of the mix, whole and in its order: each as often as the mix begins to take it.
+
+    A partition holds one stretch of the mix, so sources keep their shares in every file written from it.
+    """
+    slots = stored(mixed(docs, key, text, source).select("doc_id", "place", "slots"))
+    most = F.max(F.struct(F.size("slots"), "slots"))["slots"]
+    begun = slots.groupBy("doc_id", "place").agg(F.slice(most, F.lit(1), F.ceil(F.avg(F.size("slots"))).cast("int")).alias("_slots"))
+    begun = begun.where(F.size("_slots") > 0).select(F.col("doc_id").alias("_key"), F.col("place").alias("_place"), "_slots")
+    joined = docs.join(begun, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(key, text) == F.col("_place")))
+    last = slots.agg(F.coalesce(F.max(F.array_max("slots")), F.lit(0))).first()[0]
+    length = max(STRETCH_SLOTS, last // MAX_STRETCHES + 1)
+    ordered = joined.withColumn("_slot", F.explode("_slots"))
+    return ordered.repartitionById(last // length + 1, F.floor(F.col("_slot") / length).cast("int")).sortWithinPartitions("_slot", key).select(*docs.columns)

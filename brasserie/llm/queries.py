@@ -37,7 +37,7 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a mix of all sources in their proportions takes."""
-    return mixing.mixed(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mixing.mixed(documents(spark, data_dir)).select("doc_id", "size", "source_size", "target", "taken", F.size("slots").alias("copies"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

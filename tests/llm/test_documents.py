@@ -107,7 +107,7 @@ def test_words_between_bars_fail_for_their_symbols(spark):
 def test_mix_meets_targets_and_repeats_itself(docs):
     got = mixing.mixed(docs, block_words=16).collect()
     again = mixing.mixed(docs.repartition(5), block_words=16).collect()
-    assert Counter(map(tuple, got)) == Counter(map(tuple, again)) and len(got) == docs.count()
+    assert Counter(map(str, got)) == Counter(map(str, again)) and len(got) == docs.count()
     taken = defaultdict(int)
     for r in got:
         assert r.taken <= 3 * r.size
@@ -116,6 +116,20 @@ def test_mix_meets_targets_and_repeats_itself(docs):
     assert sum(target for _, target in taken) == pytest.approx(sum(r.size for r in got))
 
 
+def test_every_stretch_of_the_mix_has_the_targets_shares(spark):
+    docs = spark.createDataFrame([(i, "w " * (20 + i % 41), "abc"[i % 7 % 3]) for i in range(400)], "doc_id long, text string, source string")
+    pieces = mixing.pieces(docs, block_words=16).where("slot IS NOT NULL").collect()
+    targets, stretches = {r.source: r.target for r in pieces}, defaultdict(lambda: defaultdict(int))
+    for r in pieces:
+        stretches[r.slot // 100][r.source] += r.taken
+    del stretches[max(stretches)]
+    assert len(stretches) >= 8
+    for words in stretches.values():
+        assert all(abs(words[x] / sum(words.values()) - target / sum(targets.values())) < 0.04 for x, target in targets.items())
+    slots = sorted((slot, r.doc_id) for r in mixing.mixed(docs).collect() for slot in r.slots)
+    assert [r.doc_id for r in mixing.in_proportion(docs).collect()] == [i for _, i in slots]
+
+
 def test_token_files_and_packed_sequences_hold_all_ids(spark, docs, scratch, tokenizer_file):
     definition = tokenizer_file("word_bpe_49k.json")
     plain = Tokenizer.from_str(definition)
