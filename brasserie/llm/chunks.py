@@ -54,7 +54,10 @@ def unpack_numbers(data: bytes) -> np.ndarray:
 
 
 def messages(chunk: int, keys: np.ndarray, numbers: np.ndarray, bits: int, buckets: int) -> pa.Table:
-    """One row for each bucket that owns some of the sorted `keys` of `bits` bits."""
+    """One row for each bucket that owns some of the sorted `keys` of `bits` bits.
+
+    `numbers` holds one number a key, or several rows of them.
+    """
     edges = np.array([(i << bits) // buckets for i in range(buckets)] , np.uint64)
     cuts = np.append(np.searchsorted(keys, edges), len(keys))
     full = [(i, slice(cuts[i], cuts[i + 1])) for i in range(buckets) if cuts[i] < cuts[i + 1]]
@@ -64,7 +67,7 @@ def messages(chunk: int, keys: np.ndarray, numbers: np.ndarray, bits: int, bucke
             "chunk": pa.array([chunk] * len(full), pa.int32()),
             "bucket": pa.array([i for i, _ in full], pa.int32()),
             "keys": pa.array([pack(keys[at]) for _, at in full], pa.binary()),
-            "numbers": pa.array([numbers[at].tobytes() if small else pack_numbers(numbers[at]) for _, at in full], pa.binary()),
+            "numbers": pa.array([numbers[at].tobytes() if small else pack_numbers(numbers[..., at]) for _, at in full], pa.binary()),
         }
     )
 

@@ -6,8 +6,9 @@ with a passage keeps it, and a passage repeated within one document stays.
 
 Two passes find these windows. In the first, every chunk of the corpus counts its windows in a
 count-min sketch; the merged sketches overestimate how many chunks hold a window, never the
-reverse. In the second, only windows that may be in several chunks are grouped by their full hash,
-with the smallest document id of each chunk.
+reverse. In the second, only windows that may be in several chunks are grouped by their full hash of
+128 bits, with the smallest document id of each chunk. So many bits tell all windows of hundreds of
+terabytes apart; with 64, some documents would lose words that no other one has.
 
 A null or empty text has no words. Documents with equal ids take nothing from one another. A null
 id counts as larger than any other.
@@ -23,26 +24,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from brasserie.llm.chunks import MESSAGE, dealt, estimate, estimates, messages, pack, unpack, unpack_numbers
+from brasserie.llm.chunks import MESSAGE, dealt, estimate, estimates, messages, pack, pack_numbers, unpack, unpack_numbers
 from brasserie.llm.text_arrays import covered, slices, tokens, windows
 
 WINDOW = 13
 _LAST = np.iinfo(np.int64).max
+_SECOND = 0xA24BAED4963EE407
+
+
+def distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of hashes, sorted by the first one, and the place of every pair among them."""
+    order = np.argsort(first)
+    one, two = first[order], second[order]
+    if np.any((one[1:] == one[:-1]) & (two[1:] != two[:-1])):
+        order = np.lexsort((second, first))
+        one, two = first[order], second[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return one[new], two[new], place
+
+
+def places(first: np.ndarray, second: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Where the pairs (one, two) stand among distinct pairs sorted by `first`, which hold them all."""
+    at = np.searchsorted(first, one)
+    while (other := second[at] != two).any():
+        at[other] += 1
+    return at
 
 
 class _Windows:
-    """Windows of a chunk's texts: distinct hashes, and per window its place among them."""
+    """Windows of a chunk's texts: distinct hashes in two halves, and per window its place among them."""
 
     def __init__(self, table: pa.Table, key: str, text: str, size: int):
         ids = table[key].cast(pa.int64()).fill_null(_LAST).to_numpy()
-        value, owner = [], []
+        value, more, owner = [], [], []
         for part in slices(table[text]):
             words = tokens(part)
             first, found = windows(words, size)
             value.append(found)
+            more.append(windows(words, size, _SECOND)[1])
             owner.append(ids[part.first + words.row[first]])
         self.owner = np.concatenate(owner or [np.empty(0, np.int64)])
-        self.hashes, self.place = np.unique(np.concatenate(value or [np.empty(0, np.uint64)]), return_inverse=True)
+        none = [np.empty(0, np.uint64)]
+        self.hashes, self.second, self.place = distinct(np.concatenate(value or none), np.concatenate(more or none))
         self.smallest = np.full(len(self.hashes), _LAST)
         np.minimum.at(self.smallest, self.place, self.owner)
 
@@ -61,23 +87,25 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
         own = _Windows(table, key, text, window)
         cells = own.hashes >> shift
         shared = estimates(answers)[np.cumsum(np.diff(cells, prepend=cells[:1]) > 0)] > 1 if len(cells) else np.empty(0, bool)
-        return messages(chunk[0].as_py(), own.hashes[shared], own.smallest[shared], 64, n)
+        return messages(chunk[0].as_py(), own.hashes[shared], np.stack([own.smallest[shared], own.second[shared].view(np.int64)]), 64, n)
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [unpack(x) for x in table["keys"].to_pylist()]
-        smallest = np.concatenate([unpack_numbers(x) for x in table["numbers"].to_pylist()])
-        hashes, at = np.unique(np.concatenate(keys), return_inverse=True)
+        smallest, second = np.concatenate([unpack_numbers(x).reshape(2, -1) for x in table["numbers"].to_pylist()], axis=1)
+        hashes, _, at = distinct(np.concatenate(keys), second.view(np.uint64))
         first = np.full(len(hashes), _LAST)
         np.minimum.at(first, at, smallest)
-        earlier = np.split(first[at] < smallest, np.cumsum([len(x) for x in keys])[:-1])
-        return pa.table({"chunk": table["chunk"], "hashes": pa.array([pack(x[y]) for x, y in zip(keys, earlier, strict=True)], pa.binary())})
+        cuts = np.cumsum([len(x) for x in keys])[:-1]
+        earlier = np.split(first[at] < smallest, cuts)
+        found = [(pack(x[z]), pack_numbers(y[z])) for x, y, z in zip(keys, np.split(second, cuts), earlier, strict=True)]
+        return pa.table({"chunk": table["chunk"], "hashes": pa.array([x for x, _ in found], pa.binary()), "second": pa.array([y for _, y in found], pa.binary())})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = table.drop_columns("_chunk")
         own = _Windows(table, key, text, window)
         gone = np.zeros(len(own.hashes), bool)
-        for packed in answers["hashes"].to_pylist():
-            gone[np.searchsorted(own.hashes, unpack(packed))] = True
+        for one, two in zip(answers["hashes"].to_pylist(), answers["second"].to_pylist(), strict=True):
+            gone[places(own.hashes, own.second, unpack(one), unpack_numbers(two).view(np.uint64))] = True
         gone = gone[own.place] | (own.owner > own.smallest[own.place])
         n_words, n_removed, texts, at = [], [], [], 0
         for part in slices(table[text]):
@@ -101,6 +129,6 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     chunks = parts.groupBy("_chunk")
     shared = estimate(chunks.applyInArrow(count, MESSAGE))
     asked = chunks.cogroup(shared.groupBy("chunk")).applyInArrow(ask, MESSAGE)
-    earlier = asked.groupBy("bucket").applyInArrow(answer, "chunk int, hashes binary")
+    earlier = asked.groupBy("bucket").applyInArrow(answer, "chunk int, hashes binary, second binary")
     added = [StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("kept_text", StringType())]
     return chunks.cogroup(earlier.groupBy("chunk")).applyInArrow(cut, StructType([*docs.schema.fields, *added]))

@@ -3,7 +3,8 @@
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and carriage
 return. Texts are processed in slices of a few megabytes, so memory does not follow the batch.
 Words get 64-bit hashes from their bytes, and windows of words from the hashes of their words in
-order. Two different words or windows share a hash with a probability of about 2**-64.
+order. Two different words or windows share a hash with a probability of about 2**-64; windows can
+be hashed a second time, independently, where a corpus has too many of them for that.
 """
 
 from __future__ import annotations
@@ -126,15 +127,19 @@ def tokens(part: Slice, separator: np.ndarray = _SPACE, lower: bool = False) ->
     return Tokens(row, start, end, span_hashes(data, start, end))
 
 
-def windows(words: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the first word and hash of every run of `size` words within one text."""
+def windows(words: Tokens, size: int, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first word and hash of every run of `size` words within one text.
+
+    Hashes with another `salt` are independent of the first ones.
+    """
     n = len(words.row) - size + 1
     if n <= 0:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
-    total = words.hash[:n].copy()
+    value = mix(words.hash ^ np.uint64(salt)) if salt else words.hash
+    total = value[:n].copy()
     for i in range(1, size):
         total *= _WORD_FACTOR
-        total += words.hash[i : i + n]
+        total += value[i : i + n]
     first = np.flatnonzero(words.row[:n] == words.row[size - 1 :])
     return first, mix(total[first])
 
