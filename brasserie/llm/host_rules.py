@@ -2,9 +2,11 @@
 
 Each document is measured and held against rules. A host's share of failing documents is shrunk
 towards what is usual among hosts, by a beta prior fitted to all hosts, so that a host with few
-documents is not condemned for one of them. A document's risk is its host's shrunk share; one with too
-many symbols is halfway between that share and certainty. Documents whose risk reaches a limit are
-rejected: by default all with too many symbols, and everything from a host that mostly fails.
+documents is not condemned for one of them. A document's own evidence grows with its symbols up to one
+half, which it has from a tenth as many symbols as words on. Its risk is that evidence plus, for the
+part left open, its host's shrunk share. Documents whose risk reaches a limit are rejected: by default
+all with too many symbols, those near that number if their host often fails, and everything from a
+host that mostly fails.
 
 A null text counts as empty and fails for its length. Documents without a host are judged alone.
 Repeated rows are judged like any others.
@@ -116,5 +118,6 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", risk_limit:
     rates = stored(host_rates(measured.select(F.col(host).alias("host"), failed.alias("failed"))).select(F.col("host").alias("_host"), F.col("host_rate").alias("_rate")))
     judged = measured.join(small_side(rates), F.col(host) == F.col("_host"), "left")
     rate = F.coalesce(F.col("_rate"), F.lit(0.0))
-    kept = ~base_failed & (F.when(symbols_failed, (1 + rate) / 2).otherwise(rate) < risk_limit)
+    own = F.least(F.lit(0.5), 50 * counts["n_symbols"] / F.greatest(MAX_SYMBOL_PERCENT * counts["n_words"], F.lit(1)))
+    kept = ~base_failed & (own + (1 - own) * rate < risk_limit)
     return with_columns(judged, counts | {"base_failed": base_failed, "kept": kept, "host_rate": F.col("_rate")}).drop("_counts", "_host", "_rate")

@@ -50,6 +50,15 @@ def test_passages_of_earlier_documents_go(docs):
         assert got[i].kept_text == " ".join(w for w, x in zip(words, gone) if not x)
 
 
+def test_hashes_that_agree_in_one_half_stay_apart():
+    first = np.array([5, 3, 5, 5, 9, 3, 5], np.uint64)
+    second = np.array([2, 7, 1, 2, 2, 7, 8], np.uint64)
+    one, two, place = repeated_passages.distinct(first, second)
+    assert list(zip(one.tolist(), two.tolist())) == [(3, 7), (5, 1), (5, 2), (5, 8), (9, 2)]
+    assert place.tolist() == [2, 0, 1, 2, 4, 0, 3]
+    assert repeated_passages.places(one, two, first, second).tolist() == place.tolist()
+
+
 @pytest.mark.parametrize("shingle, percent, limit", [(4, 85, None), (4, 85, 0), (4, 85, 19), (5, 80, None), (5, 80, 0), (5, 80, 14)])
 def test_near_duplicates_are_those_of_all_pairs(docs, monkeypatch, shingle, percent, limit):
     sets = {}
@@ -95,6 +104,15 @@ def test_symbols_count_together_with_the_host(spark):
     assert kept(risk_limit=0.6) == good | usual | {200}
 
 
+def test_hosts_decide_on_texts_near_the_limit(spark):
+    clean = " ".join(f"word{i}" for i in range(50))
+    near, noisy = clean + " $$$$", clean + " " + "#$%&" * 10
+    rows = [(i, noisy if host and i % 5 < 2 else clean, None, f"h{host}", None) for host in (0, 1) for i in range(host * 100, host * 100 + 100)]
+    docs = spark.createDataFrame([*rows, (200, near, None, "h0", None), (201, near, None, "h1", None), (202, near, None, None, None)], SCHEMA)
+    kept = {r.doc_id for r in host_rules.judge(docs).where("kept").collect()}
+    assert kept == {i for i, text, *_ in rows if text == clean} | {200, 202}
+
+
 def test_words_between_bars_fail_for_their_symbols(spark):
     words = [f"word{i}" for i in range(40)]
     texts = [" | ".join(words), " ".join(words), " ".join(words) + " | & | &"]
