@@ -11,10 +11,10 @@ from rows import event_message, event_value, extract_row, extracts, messages
 from brasserie.operators.orders import order_versions
 from brasserie.operators.reviews import fact_reviews
 from brasserie.plans import gold, silver
-from brasserie.schemas import REVIEW_REPLIES, REVIEWS
+from brasserie.schemas import RESTAURANTS, REVIEW_REPLIES, REVIEWS
 from brasserie.sources.events import read_landed_messages
 from brasserie.sources.tables import stream_table
-from brasserie.streaming import bronze_copies, refresh
+from brasserie.streaming import bronze_copies, hourly, refresh
 from brasserie.streaming import silver as stream_silver
 from brasserie.streaming.bronze import start_event_ingestion
 
@@ -116,6 +116,42 @@ def test_a_batch_that_comes_again_after_a_stop_changes_nothing(spark, scratch):
     assert sorted(stream_silver.fact_view(rewritten, silver.FACT_ORDER_COLUMNS).collect()) == before
 
 
+def test_merged_tables_take_further_batches_and_know_old_ones(spark, scratch):
+    layout = hourly.Layout(os.path.join(scratch, "landing"), os.path.join(scratch, "lake"))
+    table = stream_silver.fact_orders_table(spark, layout.table("silver", "fact_orders"))
+    counts, summary = refresh.rule_counts_table(spark, table), os.path.join(scratch, "summary")
+    first = _versions(spark, extract_row("A", order_timestamp="2025-03-07 12:00:00"), extract_row("B", total_amount=None))
+    moved = _versions(spark, extract_row("A", order_timestamp="2025-03-08 12:00:00", last_updated="2025-03-08 13:00:00"))
+    state = lambda: (sorted(stream_silver.fact_view(table, silver.FACT_ORDER_COLUMNS).collect()), sorted(counts.read().collect()), sorted(refresh.read_summary(spark, summary).collect()))
+
+    refresh.fold_orders_and_summary(spark, table, summary, first, 0)
+    before = state()
+    # A merge that stopped half-way leaves rows without a marker of success.
+    table.rows().write.parquet(f"{table.path}_merged/1/_batch=start/order_date=2025-03-07")
+    os.remove(f"{table.path}_merged/1/_batch=start/order_date=2025-03-07/_SUCCESS")
+    assert table.folders() == [table.path]
+    assert hourly.merge_batches(spark, layout, after=2) == 0
+    assert hourly.merge_batches(spark, layout, after=1) == 3
+    assert table.folders() == [table.path, f"{table.path}_merged/2"]
+    assert state() == before
+    refresh.fold_orders_and_summary(spark, table, summary, first, 0)
+    assert state() == before
+    refresh.fold_orders_and_summary(spark, table, summary, moved, 1)
+    after = state()
+    assert [str(r.order_date) for r in after[0]] == [str(r.order_date) for r in after[2]] == ["2025-03-08"]
+    assert hourly.merge_batches(spark, layout, after=1) == 3 and state() == after
+
+
+def test_late_versions_reach_a_merged_history(spark, scratch):
+    table = stream_silver.dimension_table(spark, os.path.join(scratch, "dim"), "restaurants")
+    at = lambda minute: dt.datetime(2025, 3, 7, 12, minute)
+    version = lambda minute: spark.createDataFrame([("R1", f"v{minute}", "City", None, None, None, None, at(minute))], RESTAURANTS)
+    for minute in (1, 3, 2):
+        table.fold(version(minute), f"b{minute}")
+        assert table.merge(after=1)
+    assert [(r.name, r["__END_AT"]) for r in table.read().orderBy("last_updated").collect()] == [("v1", at(2)), ("v2", at(3)), ("v3", None)]
+
+
 def test_the_summary_is_right_when_a_run_stopped_between_fact_and_summary(spark, scratch):
     table = stream_silver.fact_orders_table(spark, os.path.join(scratch, "fact"))
     summary = os.path.join(scratch, "summary")
