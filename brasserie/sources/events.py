@@ -14,7 +14,8 @@ from brasserie.functions.numbers import to_money
 from brasserie.operators import json_text
 from brasserie.operators.common import computed_once
 from brasserie.operators.orders import parse_items, parse_order_events
-from brasserie.schemas import HISTORICAL_ORDERS, ORDER_EVENTS
+from brasserie.schemas import HISTORICAL_ORDERS
+from brasserie.sources.tables import stream_table
 
 # Micro-batch cap of the event ingestion.
 MAX_MESSAGES_PER_BATCH = 50000
@@ -40,12 +41,11 @@ def read_event_snapshot(spark: SparkSession, options: dict[str, str]) -> DataFra
     return spark.read.format("kafka").options(**opts).load()
 
 
-def read_landed_messages(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed messages in a folder of Parquet files, read as a stream of new files."""
-    reader = spark.readStream.schema(ORDER_EVENTS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(location)
+def read_landed_messages(
+    spark: SparkSession, location: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Landed messages in a folder of Parquet files, read as a stream of new files, with the limits of `stream_table`."""
+    return stream_table(spark, location, "order_events", max_files_per_trigger, max_bytes_per_trigger)
 
 
 def bronze_orders(messages: DataFrame) -> DataFrame:

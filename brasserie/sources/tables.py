@@ -35,11 +35,19 @@ def files_digest(spark: SparkSession, locations: list[str]) -> str:
     return str(tuple(files.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()))
 
 
-def stream_table(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of landed Parquet files of one table as a stream of new files."""
+def stream_table(
+    spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """Read a folder of landed Parquet files of one table as a stream of new files.
+
+    A micro-batch takes all new files unless one of the limits is given. Files differ in size, so a limit in
+    bytes keeps batches worth their fixed cost when many small files have landed.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(location)
 
 

@@ -235,3 +235,14 @@ def test_replies_that_land_late_or_first_find_their_review(spark, scratch):
     ]
     columns = stream_silver.REVIEW_FACT_COLUMNS
     assert sorted(matched.where("accepted").select(*columns).collect()) == sorted(fact_reviews(reviews, replies).select(*columns).collect())
+
+
+def test_a_limit_in_bytes_takes_many_small_files_at_once(spark, scratch):
+    land = os.path.join(scratch, "h")
+    for name in "ABCD":
+        extracts(spark, extract_row(name)).coalesce(1).write.mode("append").parquet(land)
+    for limit, batches in ((1, 4), (1 << 20, 1)):
+        seen = []
+        rows = stream_table(spark, land, "historical_orders", max_bytes_per_trigger=limit)
+        _run(stream_silver.start_fold(rows, lambda df, name, seen=seen: seen.append(df.count()), os.path.join(scratch, f"cp{limit}")))
+        assert sum(seen) == 4 and sum(n > 0 for n in seen) == batches
