@@ -246,3 +246,14 @@ def test_a_limit_in_bytes_takes_many_small_files_at_once(spark, scratch):
         rows = stream_table(spark, land, "historical_orders", max_bytes_per_trigger=limit)
         _run(stream_silver.start_fold(rows, lambda df, name, seen=seen: seen.append(df.count()), os.path.join(scratch, f"cp{limit}")))
         assert sum(seen) == 4 and sum(n > 0 for n in seen) == batches
+
+
+def test_joined_streams_keep_one_state_store_per_partition(spark, scratch):
+    """The review and its reply are made up."""
+    at, land = dt.datetime(2025, 1, 1, 12), {name: os.path.join(scratch, name) for name in ("reviews", "review_replies")}
+    spark.createDataFrame([("A", "O", "C", "R", "fine", 4, at, at)], REVIEWS).write.parquet(land["reviews"])
+    spark.createDataFrame([("A", at, "m", at, json.dumps({"sentiment": "positive"}))], REVIEW_REPLIES).write.parquet(land["review_replies"])
+    checkpoint = os.path.join(scratch, "cp")
+    _run(stream_silver.start_matched_reviews(*(stream_table(spark, path, name) for name, path in land.items()), os.path.join(scratch, "matched"), checkpoint))
+    first = Path(checkpoint, "state", "0", "0")
+    assert first.is_dir() and not [p for p in first.iterdir() if p.is_dir() and p.name[0] != "_"]
