@@ -28,14 +28,18 @@ CSV_OPTIONS = {
 # Marker the reader substitutes for an unquoted empty field, so that only those become null
 # while a quoted empty field stays an empty string.
 UNQUOTED_EMPTY = "\u0000"
+ROWS_PER_FILE = 100_000
 
 
-def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+def write_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write headed CSV; with `order_by`, files and the rows inside them follow that order
-    (ascending, nulls first), through a range-partitioned sort."""
+    (ascending, nulls first), through a range-partitioned sort.
+
+    Cells may span lines, so a reader has to take each file whole; `rows_per_file` keeps that small."""
     out = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]) if order_by else df
     out.write.mode("overwrite").options(
         **CSV_OPTIONS,
+        maxRecordsPerFile=rows_per_file,
         ignoreLeadingWhiteSpace="false",
         ignoreTrailingWhiteSpace="false",
     ).csv(path)

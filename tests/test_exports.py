@@ -43,6 +43,14 @@ def test_csv_round_trip_keeps_everything(spark, scratch):
     assert _multiset(back) == _multiset(df)
 
 
+def test_csv_files_stay_small_enough_to_be_read_whole(spark, scratch):
+    df = extracts(spark, *_tricky_rows()).coalesce(1)
+    path = os.path.join(scratch, "csv")
+    write_csv(df, path, order_by=("order_id",), rows_per_file=1)
+    back = read_csv(spark, path, HISTORICAL_ORDERS)
+    assert len(back.inputFiles()) >= 4 and _multiset(back) == _multiset(df)
+
+
 def test_csv_bad_cell_becomes_null(spark, scratch):
     path = os.path.join(scratch, "bad.csv")
     with open(path, "w") as f:
