@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brasserie.operators.common import tasks_for
+
 LEARNING_DAYS = 28
 PRIOR_WEEKS = 4
 
@@ -70,9 +72,11 @@ def dishes_together(fact_order_items: DataFrame, fact_orders: DataFrame) -> Data
     """All pairs of items that share an accepted order, how often, and how much more often than chance.
 
     Pairs are made by a join of the lines with themselves, so that the lines of a long order never have to
-    fit in one row, and are counted before they are shuffled.
+    fit in one row, and are counted before they are shuffled. Orders are dealt to as many tasks as the lines need.
     """
-    lines = fact_order_items.join(fact_orders.select("order_id"), "order_id", "left_semi").select("order_id", "item_id").distinct()
+    tasks = tasks_for(fact_order_items)
+    accepted = fact_orders.select("order_id").repartition(tasks, "order_id")
+    lines = fact_order_items.select("order_id", "item_id").repartition(tasks, "order_id").join(accepted, "order_id", "left_semi").distinct()
     items = lines.groupBy("item_id").agg(F.count("*").alias("n"))
     orders = lines.select("order_id").distinct().agg(F.count("*").alias("all_orders"))
     other = lines.select("order_id", F.col("item_id").alias("item_b"))

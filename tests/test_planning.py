@@ -7,6 +7,7 @@ from conftest import data_dir
 
 from brasserie.jobs import planning
 from brasserie.jobs.inputs import Inputs
+from brasserie.operators.common import tasks_for
 from brasserie.plans import forecasts, order_views
 
 OPEN = "restaurant_id string, __END_AT timestamp"
@@ -47,3 +48,11 @@ def test_pairs_of_dishes(spark):
     orders = spark.createDataFrame([("1",), ("2",), ("3",)], "order_id string")
     got = sorted(map(tuple, forecasts.dishes_together(lines, orders).collect()))
     assert got == [("a", "b", 2, 3, 2, 1.0), ("a", "c", 1, 3, 1, 1.0), ("b", "c", 1, 2, 1, 1.5)]
+
+
+def test_pairs_are_made_in_as_many_tasks_as_the_lines_need(spark, monkeypatch):
+    lines = spark.createDataFrame([("1", "a"), ("1", "b"), ("2", "b"), ("2", "a")], "order_id string, item_id string")
+    monkeypatch.setattr(forecasts, "tasks_for", lambda df: tasks_for(df, 1) + 33)
+    got = forecasts.dishes_together(lines, lines.select("order_id").distinct())
+    assert "hashpartitioning(order_id#" in (plan := got._jdf.queryExecution().executedPlan().toString()) and f", {tasks_for(lines, 1) + 33}), REPARTITION_BY_NUM" in plan
+    assert tasks_for(spark.range(1000), 10) == 100 and [tuple(r) for r in got.collect()] == [("a", "b", 2, 2, 2, 1.0)]
