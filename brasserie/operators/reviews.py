@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brasserie.operators import json_text
-from brasserie.operators.common import computed_once
+from brasserie.operators.common import computed_once, tasks_for
 from brasserie.operators.quality import REVIEW_RULES, expect_or_drop
 from brasserie.schemas import ANALYSIS, ANALYSIS_FIELDS, ISSUES
 
@@ -63,7 +63,13 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 def attach_analysis(reviews: DataFrame, replies: DataFrame, how: str = "left", keep: tuple[str, ...] = ()) -> DataFrame:
     """Review rows with the analysis of their own version (reply matched on review_id and
-    last_updated) as struct `analysis_json` and its nine flattened fields; `keep` names further columns."""
+    last_updated) as struct `analysis_json` and its nine flattened fields; `keep` names further columns.
+
+    Stored tables are dealt to as many tasks as the reviews need and merged, so that neither has to fit in memory."""
+    if not (reviews.isStreaming or replies.isStreaming):
+        tasks = tasks_for(reviews)
+        reviews = reviews.repartition(tasks, "review_id", "last_updated")
+        replies = replies.repartition(tasks, "review_id", "review_last_updated").hint("merge")
     parsed = with_parsed_reply(replies.select("review_id", F.col("review_last_updated").alias("last_updated"), "reply"))
     r = parsed.select("review_id", "last_updated", analysis_of(F.col("_doc")).alias("analysis_json"))
     j = reviews.join(r, ["review_id", "last_updated"], how)

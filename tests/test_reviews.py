@@ -79,3 +79,10 @@ def test_fields_of_the_wrong_json_type_are_null(spark):
     assert row[0].parsed and row[0].sentiment is None and row[0].issue_delivery is None
     assert row[0].issue_pricing is True and row[0].issue_pricing_reason is None
     assert not row[1].parsed and row[1].sentiment is None
+
+
+def test_replies_need_not_fit_in_memory(spark):
+    reviews = spark.createDataFrame([("A", "O", "C", "R", "made up", 4, T, T)], REVIEWS)
+    got = fact_reviews(reviews, _replies(spark, [("A", json.dumps(GOOD))]))
+    assert [r.review_id for r in got.collect()] == ["A"]
+    assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString()
