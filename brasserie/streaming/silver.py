@@ -51,9 +51,9 @@ REVIEW_FACT_COLUMNS = (
 )
 
 
-def order_versions_stream(extract_rows: DataFrame, messages: DataFrame) -> DataFrame:
-    """Order versions from a stream of extract rows and a stream of topic messages."""
-    return standardize(historical_versions(extract_rows).unionByName(event_versions(parse_order_events(messages))))
+def order_versions_stream(extract_rows: DataFrame, messages: DataFrame, with_lines: bool = True) -> DataFrame:
+    """Order versions from a stream of extract rows and a stream of topic messages; `with_lines` as in `order_versions`."""
+    return standardize(historical_versions(extract_rows, with_lines).unionByName(event_versions(parse_order_events(messages))))
 
 
 def fact_orders_table(spark: SparkSession, path: str) -> VersionedTable:
