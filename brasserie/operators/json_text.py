@@ -7,7 +7,6 @@ element of a list, with a known second one: only if that is found in its place w
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,8 +43,8 @@ def fields(names: Iterable[str]) -> str:
 
 def typed(value: Column, json_types: tuple[str, ...], spark_type: str) -> Column:
     """A value, null unless its JSON type is one of `json_types`."""
-    kind = F.schema_of_variant(value)
-    return F.when(reduce(Column.__or__, (kind.startswith(x) for x in json_types)), F.try_variant_get(value, "$", spark_type))
+    # One look at the type for all of `json_types`: it is the costly part of reading a field.
+    return F.when(F.schema_of_variant(value).rlike(f"^({'|'.join(json_types)})"), F.try_variant_get(value, "$", spark_type))
 
 
 def time(value: Column) -> Column:
