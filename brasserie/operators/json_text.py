@@ -43,8 +43,9 @@ def fields(names: Iterable[str]) -> str:
 
 def typed(value: Column, json_types: tuple[str, ...], spark_type: str) -> Column:
     """A value, null unless its JSON type is one of `json_types`."""
-    # One look at the type for all of `json_types`: it is the costly part of reading a field.
-    return F.when(F.schema_of_variant(value).rlike(f"^({'|'.join(json_types)})"), F.try_variant_get(value, "$", spark_type))
+    # One look at the type for all of `json_types`: it is the costly part of reading a field. Decimals name their digits.
+    found = F.substring_index(F.schema_of_variant(value), "(", 1)
+    return F.when(found.isin(*json_types), F.try_variant_get(value, "$", spark_type))
 
 
 def time(value: Column) -> Column:

@@ -34,20 +34,21 @@ def with_prompt(reviews: DataFrame, text: str = "review_text") -> DataFrame:
 
 
 def analysis_of(doc: Column) -> Column:
-    """The nine-field analysis of a parsed reply (a variant); null unless it is a JSON object.
+    """The nine-field analysis of a parsed reply; null unless it is a JSON object.
 
     Each field takes its value only when its JSON type matches (a string for the sentiment
     and reasons, true or false for the flags); otherwise it is null.
     """
     kinds = {"boolean": json_text.FLAG, "string": json_text.TEXT}
-    raw = lambda f: F.try_variant_get(doc, f"$.{f.name}", "variant")
-    fields = [json_text.typed(raw(f), kinds[f.dataType.typeName()], f.dataType.typeName()).alias(f.name) for f in ANALYSIS]
-    return F.when(json_text.is_object(doc), F.struct(*fields))
+    fields = [json_text.typed(doc[f.name], kinds[f.dataType.typeName()], f.dataType.typeName()).alias(f.name) for f in ANALYSIS]
+    return F.when(doc.isNotNull(), F.struct(*fields))
 
 
 def with_parsed_reply(df: DataFrame, reply: str = "reply") -> DataFrame:
-    """`df` plus `_doc`, its reply parsed into a variant exactly once per row."""
-    return computed_once(df, df.columns, {"_doc": json_text.document(F.col(reply))})
+    """`df` plus `_doc`, the fields of its reply as variants (null unless it is a JSON object), parsed exactly once per row."""
+    own = df.columns
+    parsed = computed_once(df, own, {"_json": json_text.document(F.col(reply))})
+    return computed_once(parsed, own, {"_doc": F.try_variant_get("_json", "$", json_text.fields(ANALYSIS_FIELDS))})
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return parsed.select(
         "review_id",
         "review_last_updated",
-        json_text.is_object(F.col("_doc")).alias("parsed"),
+        F.col("_doc").isNotNull().alias("parsed"),
         analysis_of(F.col("_doc")).alias("_a"),
     ).select("review_id", "review_last_updated", "parsed", *[F.col(f"_a.{f}").alias(f) for f in ANALYSIS_FIELDS])
 
@@ -65,14 +66,18 @@ def attach_analysis(reviews: DataFrame, replies: DataFrame, how: str = "left", k
     """Review rows with the analysis of their own version (reply matched on review_id and
     last_updated) as struct `analysis_json` and its nine flattened fields; `keep` names further columns.
 
-    Stored tables are dealt to as many tasks as the reviews need and merged, so that neither has to fit in memory."""
+    Stored tables are dealt to as many tasks as the reviews need and merged, so that neither has to fit in memory.
+    Stored replies are parsed after the join: a stream of reviews meets all of them in every micro-batch, but needs few."""
     if not (reviews.isStreaming or replies.isStreaming):
         tasks = tasks_for(reviews)
         reviews = reviews.repartition(tasks, "review_id", "last_updated")
-        replies = replies.repartition(tasks, "review_id", "review_last_updated").hint("merge")
-    parsed = with_parsed_reply(replies.select("review_id", F.col("review_last_updated").alias("last_updated"), "reply"))
-    r = parsed.select("review_id", "last_updated", analysis_of(F.col("_doc")).alias("analysis_json"))
-    j = reviews.join(r, ["review_id", "last_updated"], how)
+        replies = replies.repartition(tasks, "review_id", "review_last_updated")
+    key, analysis = ["review_id", "last_updated"], analysis_of(F.col("_doc")).alias("analysis_json")
+    texts = replies.select("review_id", F.col("review_last_updated").alias("last_updated"), "reply")
+    if replies.isStreaming:
+        j = reviews.join(with_parsed_reply(texts).select(*key, analysis), key, how)
+    else:
+        j = with_parsed_reply(reviews.join(texts.hint("merge"), key, how)).select(*REVIEW_COLUMNS, *keep, analysis)
     return j.select(*REVIEW_COLUMNS, *keep, "analysis_json", *[F.col(f"analysis_json.{f}").alias(f) for f in ANALYSIS_FIELDS])
 
 

@@ -5,6 +5,7 @@ import json
 
 from brasserie.operators.reviews import fact_reviews, parse_replies, with_prompt
 from brasserie.schemas import REVIEW_REPLIES, REVIEWS
+from brasserie.sources.tables import stream_table
 
 T = dt.datetime(2025, 1, 1, 12)
 
@@ -86,3 +87,11 @@ def test_replies_need_not_fit_in_memory(spark):
     got = fact_reviews(reviews, _replies(spark, [("A", json.dumps(GOOD))]))
     assert [r.review_id for r in got.collect()] == ["A"]
     assert "BroadcastHashJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stream_of_reviews_parses_only_the_replies_to_them(spark, scratch):
+    """Stored replies meet every micro-batch, so parsing them comes after the join."""
+    spark.createDataFrame([], REVIEWS).write.parquet(scratch + "/reviews")
+    fact = fact_reviews(stream_table(spark, scratch + "/reviews", "reviews"), spark.createDataFrame([], REVIEW_REPLIES))
+    after, before = fact._jdf.queryExecution().analyzed().toString().split("Join", 1)
+    assert "parse_json" in after.lower() and "parse_json" not in before.lower()
