@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brasserie.operators.common import tasks_for
 from brasserie.operators.reviews import ISSUE_FLAGS, analysis_of, with_parsed_reply
 from brasserie.schemas import ISSUES
 
@@ -45,9 +47,9 @@ def versions(reviews: DataFrame) -> DataFrame:
 
 def labelled_versions(reviews: DataFrame, replies: DataFrame) -> DataFrame:
     """Versions whose stored reply has a valid sentiment; null flags count as false."""
-    parsed = with_parsed_reply(replies.select("review_id", F.col("review_last_updated").alias("last_updated"), "reply"))
-    a = parsed.select("review_id", "last_updated", analysis_of(F.col("_doc")).alias("a"))
-    j = versions(reviews).join(a, ["review_id", "last_updated"], "inner")
+    texts = replies.select("review_id", F.col("review_last_updated").alias("last_updated"), "reply").hint("merge")
+    parsed = with_parsed_reply(versions(reviews).join(texts, ["review_id", "last_updated"], "inner"))
+    j = parsed.select("review_id", "last_updated", "review_text", analysis_of(F.col("_doc")).alias("a"))
     j = j.filter(F.col("a.sentiment").isin(*SENTIMENT_LABELS))
     return j.select(
         "review_id",
@@ -97,17 +99,24 @@ def classifiers(max_iter: int = 30) -> list[LogisticRegression]:
 
 
 def train(labelled: DataFrame, model_dir: str) -> PipelineModel:
-    """Fit the features once, each classifier on the cached features, and store the model.
+    """Count the terms of each text once, fit each classifier on the stored features, and store the model.
+
+    Every step of a fit merges one set of coefficients per task, so the rows are dealt to no more tasks than
+    they need. Features are kept on disk: a classifier keeps its own copy in memory while it learns.
 
     The stored model is read back before use: a read model carries no training summaries,
     which keeps its scoring closures small and serializable.
     """
-    features = feature_pipeline().fit(labelled)
-    labels = ["sentiment_label", *[f"{f}_label" for f in ISSUE_FLAGS]]
-    data = features.transform(labelled).select("features", *labels).cache()
+    *text, idf, index = feature_pipeline().getStages()
+    flags = [f"{f}_label" for f in ISSUE_FLAGS]
+    counted = PipelineModel(text).transform(labelled).select("_tf", "sentiment", *flags)
+    counted = counted.coalesce(tasks_for(labelled)).persist(StorageLevel.DISK_ONLY)
+    weights = [idf.fit(counted), index.fit(counted)]
+    data = PipelineModel(weights).transform(counted).select("features", "sentiment_label", *flags).persist(StorageLevel.DISK_ONLY)
     fitted = [c.fit(data) for c in classifiers()]
     data.unpersist()
-    PipelineModel(stages=[*features.stages, *fitted]).write().overwrite().save(model_dir)
+    counted.unpersist()
+    PipelineModel(stages=[*text, *weights, *fitted]).write().overwrite().save(model_dir)
     return PipelineModel.load(model_dir)
 
 
@@ -125,12 +134,11 @@ def predict(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("revie
 
 def accuracy(model: PipelineModel, holdout: DataFrame) -> DataFrame:
     """Held-out accuracy per label, one row per label."""
-    p = predict(model, holdout.select("review_id", "last_updated", "review_text")).alias("p")
-    j = p.join(holdout.alias("h"), ["review_id", "last_updated"])
-    metrics = j.agg(
+    p = predict(model, holdout.withColumnRenamed("sentiment", "_said"), ["_said", *[f"{f}_label" for f in ISSUE_FLAGS]])
+    metrics = p.agg(
         F.count(F.lit(1)).alias("evaluated"),
-        F.avg((F.col("p.sentiment") == F.col("h.sentiment")).cast("double")).alias("sentiment"),
-        *[F.avg((F.col(f"p.{f}").cast("double") == F.col(f"h.{f}_label")).cast("double")).alias(f) for f in ISSUE_FLAGS],
+        F.avg((F.col("sentiment") == F.col("_said")).cast("double")).alias("sentiment"),
+        *[F.avg((F.col(f).cast("double") == F.col(f"{f}_label")).cast("double")).alias(f) for f in ISSUE_FLAGS],
     )
     pairs = ", ".join(f"'{n}', `{n}`" for n in ("sentiment", *ISSUE_FLAGS))
     return metrics.select(F.expr(f"stack({1 + len(ISSUE_FLAGS)}, {pairs}) AS (label, accuracy)"), "evaluated")

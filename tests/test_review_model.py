@@ -1,5 +1,7 @@
 """The review classifier meets its held-out quality bar and labels every version."""
 
+from types import SimpleNamespace
+
 import pandas as pd
 from conftest import data_dir
 
@@ -46,3 +48,14 @@ def test_analysis_replies_parse_back_to_the_predictions(spark):
             if not flag:
                 assert reason == ""
     out.unpersist()
+
+
+def test_training_deals_features_to_as_many_tasks_as_they_need(spark, scratch, monkeypatch):
+    """The reviews and their labels are made up."""
+    rows = [(f"{word} meal {i}", label, *[float(i % 2)] * len(M.ISSUE_FLAGS)) for i in range(10) for word, label in (("good", "positive"), ("bad", "negative"))]
+    labelled = spark.createDataFrame(rows, ", ".join(["review_text string", "sentiment string", *[f"{f}_label double" for f in M.ISSUE_FLAGS]])).repartition(50)
+    tasks, real = [], M.classifiers(1)
+    counting = [SimpleNamespace(fit=lambda data, c=c: tasks.append(data.rdd.getNumPartitions()) or c.fit(data)) for c in real]
+    monkeypatch.setattr(M, "classifiers", lambda: counting)
+    M.train(labelled, scratch + "/model")
+    assert len(tasks) == len(real) and max(tasks) <= spark.sparkContext.defaultParallelism
