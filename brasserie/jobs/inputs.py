@@ -7,10 +7,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brasserie.operators.orders import order_versions
+from brasserie.operators.orders import event_versions, historical_versions, order_versions, standardize
 from brasserie.operators.reviews import fact_reviews
 from brasserie.plans import silver
 from brasserie.session import path_exists, run_path, shared_dir
+from brasserie.sources.events import bronze_orders
 from brasserie.sources.store import save
 from brasserie.sources.tables import files_digest, read_table, table_location
 
@@ -56,13 +57,22 @@ class Inputs:
         """Order versions without parsed extract lines: enough for order-level work."""
         return order_versions(self.raw("historical_orders"), self.raw("order_events"), with_lines=False)
 
+    @cached_property
+    def orders(self) -> DataFrame:
+        """Parsed order messages, stored because both facts are built from them."""
+        return self._stored("orders", ("order_events",), lambda: bronze_orders(self.raw("order_events")))
+
+    def _versions(self, with_lines: bool) -> DataFrame:
+        """All order versions, with messages as they were stored after parsing."""
+        return standardize(historical_versions(self.raw("historical_orders"), with_lines).unionByName(event_versions(self.orders)))
+
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self._stored("fact_orders", ("historical_orders", "order_events"), lambda: silver.fact_orders(self.order_headers))
+        return self._stored("fact_orders", ("historical_orders", "order_events"), lambda: silver.fact_orders(self._versions(with_lines=False)))
 
     @cached_property
     def fact_order_items(self) -> DataFrame:
-        return self._stored("fact_order_items", ("historical_orders", "order_events"), lambda: silver.fact_order_items(self.versions))
+        return self._stored("fact_order_items", ("historical_orders", "order_events"), lambda: silver.fact_order_items(self._versions(with_lines=True)))
 
     @cached_property
     def fact_reviews(self) -> DataFrame:

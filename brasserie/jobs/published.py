@@ -11,7 +11,6 @@ from brasserie.jobs.gold import PROFILE_AS_OF
 from brasserie.jobs.inputs import Inputs
 from brasserie.plans import gold
 from brasserie.session import run_path, table_path
-from brasserie.sources.events import bronze_orders
 from brasserie.sources.store import materialize
 
 DATABASE = "brasserie"
@@ -35,7 +34,7 @@ def published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all result tables in the catalog, replacing earlier ones, and list what is stored."""
     inp = Inputs(spark, data_dir)
     results = {name: getattr(inp, name) for name, (layer, _) in TABLES.items() if layer == "silver"} | {
-        "orders": bronze_orders(inp.raw("order_events")),
+        "orders": inp.orders,
         "sales_summary": gold.sales_summary(inp.fact_orders),
         "restaurant_reviews": gold.restaurant_reviews(inp.dim_restaurants, inp.fact_reviews),
         "customer_360": gold.customer_360(

@@ -53,11 +53,11 @@ def parse_order_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     A null or malformed value gives ten nulls; unreadable times and wrong-typed fields are
     null; extra fields are ignored. Nothing is filtered. `keep` names envelope columns to carry.
     """
-    # Each value is parsed once, and each field read once, whatever later filters ask for.
+    # Each value is parsed once, and each field read and typed once, whatever later filters ask for.
     own = list(keep)
     parsed = computed_once(messages, own, {"_doc": json_text.document(F.col("value").cast("string"))})
     split = computed_once(parsed, own, {"_fields": F.try_variant_get("_doc", "$", json_text.fields(ORDER_EVENT.names))})
-    return split.select(*own, *(_event_field(f).alias(f.name) for f in ORDER_EVENT))
+    return computed_once(split, own, {f.name: _event_field(f) for f in ORDER_EVENT})
 
 
 _JSON_TYPES = {"string": json_text.TEXT, "double": json_text.NUMBER, "int": json_text.WHOLE}
@@ -104,7 +104,8 @@ def historical_versions(extract: DataFrame, with_lines: bool = True) -> DataFram
     if with_lines:
         return computed_once(extract, keep, {"items": parse_items(F.col("items"))}).withColumn("items_count", F.size("items"))
     count = F.size(json_text.list_of(F.col("items"), "array<struct<item_id: string>>"))
-    return extract.select(*keep, F.lit(None).cast(LINES).alias("items"), count.alias("items_count"))
+    counted = computed_once(extract, keep, {"items_count": count})
+    return counted.select("source", *ORDER_FIELDS, F.lit(None).cast(LINES).alias("items"), "items_count")
 
 
 def event_versions(events: DataFrame) -> DataFrame:

@@ -31,6 +31,13 @@ def test_bad_payloads_never_reach_the_facts(spark):
     assert counts["A"] is None and counts["B"] is None and counts["C"] == 0
 
 
+def test_order_rules_do_not_parse_json_again(spark):
+    v = order_versions(extracts(spark, extract_row("A")), messages(spark, event_message(0, event_value("E1"))), with_lines=False)
+    plan = silver.fact_orders(v)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [step for step in plan.splitlines() if "Filter" in step]
+    assert filters and not [f for f in filters if "variant" in f or "json" in f]
+
+
 def test_amount_too_large_is_rejected_without_failing(spark):
     msgs = [event_message(0, event_value("E1", total=123456789012.5)), event_message(1, event_value("E2", total=1.005))]
     v, fo, _ = _facts(spark, [], msgs)
