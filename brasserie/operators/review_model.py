@@ -147,7 +147,8 @@ def accuracy(model: PipelineModel, holdout: DataFrame) -> DataFrame:
 def reason_for(text: F.Column, issue: str) -> F.Column:
     """Why an issue is flagged: the first sentence that names it, else how the text begins; never blank."""
     words = "|".join(ISSUE_WORDS[issue])
-    sentence = F.regexp_extract(text, f"(?i)([^.!?]*\\b(?:{words})[^.!?]*[.!?]?)", 1)
+    # A match starts where a sentence does, so no other place of a long sentence is tried.
+    sentence = F.regexp_extract(text, f"(?i)(?<![^.!?])([^.!?]*\\b(?:{words})[^.!?]*[.!?]?)", 1)
     short = lambda part: F.nullif(F.trim(F.regexp_replace(part, r"\s+", " ").substr(1, REASON_CHARS)), F.lit(""))
     return F.coalesce(short(sentence), short(text), F.lit("no reason given"))
 

@@ -1,9 +1,11 @@
 """The review classifier meets its held-out quality bar and labels every version."""
 
+import time
 from types import SimpleNamespace
 
 import pandas as pd
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from brasserie.jobs import review_model
 from brasserie.operators import review_model as M
@@ -59,3 +61,14 @@ def test_training_deals_features_to_as_many_tasks_as_they_need(spark, scratch, m
     monkeypatch.setattr(M, "classifiers", lambda: counting)
     M.train(labelled, scratch + "/model")
     assert len(tasks) == len(real) and max(tasks) <= spark.sparkContext.defaultParallelism
+
+
+def test_reasons_quote_the_first_sentence_about_an_issue_even_in_very_long_texts(spark):
+    """The reviews are made up."""
+    endless = "so good " * 40_000
+    texts = ["Nice. The driver was  late! Cold too.", "Undelivered. Waited", "Fine.", " ", None, endless]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    start = time.monotonic()
+    got = [r.reason for r in df.select("i", M.reason_for(F.col("t"), "delivery").alias("reason")).orderBy("i").collect()]
+    assert got == ["The driver was late!", "Waited", "Fine.", "no reason given", "no reason given", endless[:200].strip()]
+    assert time.monotonic() - start < 30
